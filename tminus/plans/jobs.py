@@ -15,12 +15,19 @@ from tminus.functions.instants import instant
 from tminus.functions.localtime import known_zone_ids
 from tminus.operators import board as B
 from tminus.operators import ingest as I
+from tminus.operators import refresh as R
 from tminus.operators import state as S
+from tminus.operators import store as ST
+from tminus.operators import timeline as TL
 from tminus.sources import tables as T
 
 AS_OF = "2026-04-15 00:00:00"  # instant the boards and current state are reported at
 UNTIL = "2026-05-01 00:00:00"  # end of the log span: completions up to here count
 PROPOSE_ZONE = "America/New_York"
+LOG_START = "2026-03-01 00:00:00"  # start of the log span, for timelines
+GRID_START = "2026-04-01 00:00:00"  # periodic update grid: first tick
+GRID_END = "2026-04-02 00:00:00"  # periodic update grid: end (exclusive)
+GRID_EVERY_MS = 1_800_000  # the widget's periodic update interval (30 minutes)
 
 
 def validated_commands(
@@ -124,3 +131,124 @@ def propose_targets(
 ) -> DataFrame:
     """Edit-form prefill for every live widget in ``zone``."""
     return B.propose_targets(_attached(spark, root, as_of), as_of, zone, days)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def ambiguous_local_times(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted saves whose typed wall time was skipped or repeated by a daylight-saving change."""
+    cmds = validated_commands(spark, root, keep_audit=True)
+    hits = I.accepted(cmds).where(
+        (F.col("op") == I.SAVE) & F.col("wall_kind").isin("gap", "repeat")
+    )
+    return hits.select(
+        "seq",
+        "deadline_id",
+        "zone",
+        "wall_time",
+        F.col("wall_kind").alias("kind"),
+        "target_ts",
+        "earlier_ts",
+    )
+
+
+# ---------------------------------------------------------------- timeline
+
+
+def _outcomes(spark: SparkSession, root: str, until: str) -> DataFrame:
+    # Copies of a command would pose as its own successor, so the log is
+    # de-duplicated inside the scan's partitioning.
+    acc = accepted_commands(spark, root, dedupe=False)
+    return TL.save_outcomes(TL.with_successor(acc, dedupe=True), until)
+
+
+def save_outcomes(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
+    """Every accepted save: completed, replaced, deleted or pending, when and by what."""
+    return _outcomes(spark, root, until).select(
+        "seq", "deadline_id", "target_ts", "fire_at", "outcome", "ended_at", "ended_by_seq"
+    )
+
+
+def completion_events(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
+    """Every deadline that came due before it was replaced or deleted, with its fire time."""
+    return TL.completion_events(_outcomes(spark, root, until))
+
+
+def status_timeline(
+    spark: SparkSession, root: str, start: str = LOG_START, end: str = UNTIL
+) -> DataFrame:
+    """Intervals of constant countdown status per key over ``[start, end)``."""
+    acc = accepted_commands(spark, root, dedupe=False)
+    neighbours = TL.with_successor(acc, dedupe=True, with_predecessor=True)
+    return TL.status_timeline(neighbours, start, end)
+
+
+def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
+    """How late completion alarms reached phones, per completion."""
+    done = _outcomes(spark, root, until).where(F.col("outcome") == TL.COMPLETED)
+    reqs = (
+        T.read_refreshes(spark, root)
+        .where(F.col("action") == R.TARGET_REACHED)
+        .dropDuplicates(["request_id"])
+        .select("request_id", "deadline_id", "requested_at")
+    )
+    return TL.alarm_delivery_delays(done, reqs)
+
+
+# ---------------------------------------------------------------- snapshots
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    widgets = S.live_instances(T.read_instances(spark, root))
+    acc = accepted_commands(spark, root, dedupe=False)
+    return R.refresh_snapshots(T.read_refreshes(spark, root), widgets, acc)
+
+
+def refresh_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every update request as the widgets stood at its time; written as a table."""
+    snaps = _snapshots(spark, root).select(
+        "request_id", "action", "deadline_id", "requested_at", *B.BOARD_COLUMNS
+    )
+    return T.write_table(snaps, f"{T.new_output_dir(spark, 'refresh_snapshots')}/snapshots")
+
+
+def boot_rearm(spark: SparkSession, root: str) -> DataFrame:
+    """Completion alarms re-armed by each phone restart."""
+    return R.boot_rearm(_snapshots(spark, root))
+
+
+def periodic_snapshots(
+    spark: SparkSession,
+    root: str,
+    start: str = GRID_START,
+    end: str = GRID_END,
+    every_ms: int = GRID_EVERY_MS,
+) -> DataFrame:
+    """Every live widget on a fixed time grid (the periodic safety-net update)."""
+    widgets = S.live_instances(T.read_instances(spark, root))
+    acc = accepted_commands(spark, root, dedupe=False)
+    snaps = R.periodic_snapshots(widgets, acc, start, end, every_ms)
+    return snaps.select("tick_at", "deadline_id", *B.BOARD_COLUMNS)
+
+
+# ---------------------------------------------------------------- store
+
+
+def decode_store_dump(spark: SparkSession, root: str) -> DataFrame:
+    """One deadline record per widget from each phone's latest store backup."""
+    return ST.decode_store_dump(T.read_pref_dump(spark, root))
+
+
+def restore_and_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Backups overlaid with the whole command log; written as the merged deadlines table."""
+    dump = ST.decode_store_dump(T.read_pref_dump(spark, root))
+    merged = ST.restore_and_apply(dump, accepted_commands(spark, root, dedupe=False))
+    return T.write_table(merged, f"{T.new_output_dir(spark, 'restore_and_apply')}/deadlines")
+
+
+def export_store_entries(spark: SparkSession, root: str, as_of: str = UNTIL) -> DataFrame:
+    """Current records in the store's entry format, written partitioned by device."""
+    entries = ST.export_store_entries(deadlines_at(spark, root, as_of))
+    out = f"{T.new_output_dir(spark, 'export_store_entries')}/entries"
+    return T.write_table(entries, out, partition_by=["device_id"])
