@@ -1,0 +1,92 @@
+"""Tables appended once per micro-batch, safe under replay and restarts.
+
+``foreachBatch`` may run a batch again after a failure, with the same batch
+id and the same rows.  ``BatchTables`` makes such a replay harmless: each
+batch writes its frames into a fresh attempt folder
+``<root>/<table>/batch=<id>/attempt=<uuid>/`` and then creates the marker
+``<root>/_commits/<id>`` (holding the attempt id) with a create-if-absent
+call.  A batch whose marker exists is skipped, and readers take only the
+attempt each marker names, so a half-written attempt from a crash is never
+read and never needs deleting.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- file system access through Hadoop, so any shared store works
+    def _path(self, rel: str):
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
+
+    def _fs(self, path):
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self, batch_id: int) -> bool:
+        p = self._path(f"_commits/{batch_id}")
+        return self._fs(p).exists(p)
+
+    def _commit(self, batch_id: int, attempt: str) -> None:
+        p = self._path(f"_commits/{batch_id}")
+        out = self._fs(p).create(p, False)
+        try:
+            out.write(bytearray(attempt.encode("ascii")))
+        finally:
+            out.close()
+
+    def write(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
+        """Write ``frames`` for ``batch_id`` unless that batch is already committed."""
+        if self.committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        for name, df in frames.items():
+            df.write.mode("errorifexists").parquet(
+                f"{self.root}/{name}/batch={batch_id}/attempt={attempt}"
+            )
+        self._commit(batch_id, attempt)
+        return True
+
+    def commits(self) -> DataFrame:
+        """``(batch, attempt)`` of every committed batch."""
+        p = self._path("_commits")
+        if not self._fs(p).exists(p):
+            return self.spark.createDataFrame([], "batch long, attempt string")
+        return self.spark.read.text(f"{self.root}/_commits").select(
+            F.regexp_extract(F.input_file_name(), r"([0-9]+)$", 1).cast("long").alias("batch"),
+            F.trim(F.col("value")).alias("attempt"),
+        )
+
+    def last_batch(self) -> int | None:
+        """Id of the newest committed batch (one aggregated row to the driver)."""
+        row = self.commits().agg(F.max("batch").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
+    def read(self, name: str, schema: str | None = None, batch: int | None = None) -> DataFrame:
+        """Committed rows of table ``name`` (of one ``batch`` if given).
+
+        Partition columns ``batch`` and ``attempt`` are dropped.  A semi-join
+        on the committed pairs filters attempts; the commit list has one row
+        per batch, so adaptive execution broadcasts it once it has seen its
+        size, and dynamic partition pruning then skips uncommitted folders.
+        """
+        commits = self.commits()
+        if batch is not None:
+            commits = commits.where(F.col("batch") == batch)
+        p = self._path(name)
+        if not self._fs(p).exists(p):
+            if schema is None:
+                raise FileNotFoundError(f"{self.root}/{name}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        data = reader.parquet(f"{self.root}/{name}")
+        kept = data.join(commits, ["batch", "attempt"], "left_semi")
+        return kept.drop("batch", "attempt")

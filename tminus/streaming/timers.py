@@ -1,0 +1,219 @@
+"""Keyed event-time processing: one completion timer per key, snapshots per request.
+
+Both streams are replayed per key in event-time order with
+``applyInPandasWithState``.  Rows that count arrive at most an hour after
+their event time, so once the watermark (the collector clock minus one
+hour) passes an instant, every command or request at or before it has
+arrived.  Each key's state buffers what has arrived but is not yet final;
+when the watermark passes an item, the item is applied in
+``(time, kind, id)`` order:
+
+* completions: a save arms the key's single timer at ``target + grace``; the
+  next command cancels it unless the timer fired strictly before; a timer
+  fires (and is emitted once) when the watermark passes it;
+* snapshots: commands update the key's record; a request is answered with
+  the record in force, commands first at equal times.
+
+State per key is the pending buffer, the armed timer or current record, and
+the position of the last applied item; anything at or before that position
+is a repeat and is ignored.  Output is append-only and written by the file
+sink, whose commit log makes it exactly-once across restarts.
+
+The watermark column (``received_at``) stays in the processors' input, as
+Spark requires for event-time timeouts; the processors read only the
+event-time columns.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The state functions run in Python workers on the executors.  Pickling this
+# module's functions by value ships them with the query, so the workers need
+# only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "pending string, current string, position string"
+
+
+def _load(state: GroupState):
+    if state.exists:
+        pending, current, position = state.get
+        return json.loads(pending), json.loads(current), json.loads(position)
+    return [], None, None
+
+
+def _save(state: GroupState, pending, current, position, wake_us: list[int]) -> None:
+    state.update((json.dumps(pending), json.dumps(current), json.dumps(position)))
+    if wake_us:
+        wm = state.getCurrentWatermarkMs()
+        state.setTimeoutTimestamp(max(min(wake_us) // 1000, wm + 1))
+
+
+def _admit(pending: list, rows: Iterator[pd.DataFrame], position, columns: list[str]) -> list:
+    """Add arrived items (lists starting ``t, kind, id``) that are neither repeats nor applied."""
+    seen = {(p[1], p[2]) for p in pending}
+    for pdf in rows:
+        for item in pdf[columns].itertuples(index=False, name=None):
+            item = [None if (isinstance(v, float) and v != v) else v for v in item]
+            item = [int(v) if hasattr(v, "item") and not isinstance(v, str) else v for v in item]
+            pos = item[:3]
+            if position is not None and pos <= position:
+                continue
+            if (item[1], item[2]) in seen:
+                continue
+            seen.add((item[1], item[2]))
+            pending.append(item)
+    return pending
+
+
+def _split_ready(pending: list, watermark_us: int) -> tuple[list, list]:
+    ready = sorted((p for p in pending if p[0] < watermark_us), key=lambda p: p[:3])
+    rest = [p for p in pending if p[0] >= watermark_us]
+    return ready, rest
+
+
+# ----------------------------------------------------------- completions
+
+# item: [changed_at_us, 0, seq, op, target_us, label]
+COMPLETION_INPUT = ["_t", "_kind", "_id", "op", "target_us", "label"]
+COMPLETION_OUTPUT = "deadline_id long, seq long, target_us long, fire_us long, label string"
+
+
+def completion_processor(until_us: int, grace_us: int):
+    def process(key, rows, state: GroupState):
+        pending, armed, position = _load(state)
+        pending = _admit(pending, rows, position, COMPLETION_INPUT)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready, pending = _split_ready(pending, wm_us)
+        fired = []
+
+        def fire(alarm):
+            if alarm[3] <= until_us:
+                fired.append(alarm)
+
+        for t, _kind, seq, op, target_us, label in ready:
+            if armed is not None and armed[3] < t:
+                fire(armed)
+                armed = None
+            armed = [seq, target_us, label, target_us + grace_us] if op == "save" else None
+            position = [t, _kind, seq]
+        if armed is not None and armed[3] < wm_us:
+            fire(armed)
+            armed = None
+        wake = [p[0] for p in pending] + ([armed[3]] if armed is not None else [])
+        _save(state, pending, armed, position, wake)
+        if fired:
+            yield pd.DataFrame(
+                {
+                    "deadline_id": [key[0]] * len(fired),
+                    "seq": [a[0] for a in fired],
+                    "target_us": [a[1] for a in fired],
+                    "fire_us": [a[3] for a in fired],
+                    "label": [a[2] for a in fired],
+                }
+            )
+
+    return process
+
+
+def completions_stream(accepted: DataFrame, until_us: int, grace_us: int) -> DataFrame:
+    """Streaming completions from accepted commands that carry a watermark."""
+    items = accepted.select(
+        "deadline_id",
+        "received_at",
+        F.unix_micros("changed_at").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col("seq").alias("_id"),
+        "op",
+        F.unix_micros("target_ts").alias("target_us"),
+        "label",
+    )
+    return items.groupBy("deadline_id").applyInPandasWithState(
+        completion_processor(until_us, grace_us),
+        COMPLETION_OUTPUT,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+# ----------------------------------------------------------- snapshots
+
+# item: [t_us, kind (0 command, 1 request), id, op, target_us, label, action]
+SNAPSHOT_INPUT = ["_t", "_kind", "_id", "op", "target_us", "label", "action"]
+SNAPSHOT_OUTPUT = (
+    "request_id long, action string, deadline_id long, requested_us long, "
+    "rec_op string, rec_target_us long, rec_label string"
+)
+
+
+def snapshot_processor():
+    def process(key, rows, state: GroupState):
+        pending, record, position = _load(state)
+        pending = _admit(pending, rows, position, SNAPSHOT_INPUT)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready, pending = _split_ready(pending, wm_us)
+        out = []
+        for t, kind, ident, op, target_us, label, action in ready:
+            if kind == 0:
+                record = [op, target_us, label]
+            else:
+                rec = record or [None, None, None]
+                out.append((ident, action, key[0], t, rec[0], rec[1], rec[2]))
+            position = [t, kind, ident]
+        _save(state, pending, record, position, [p[0] for p in pending])
+        if out:
+            cols = ["request_id", "action", "deadline_id", "requested_us", "rec_op", "rec_target_us", "rec_label"]
+            yield pd.DataFrame(out, columns=cols)
+
+    return process
+
+
+def snapshots_stream(commands: DataFrame, probes: DataFrame) -> DataFrame:
+    """Streaming snapshot inputs from commands and covered requests, each with a watermark.
+
+    Spark takes the smaller of the two watermarks, so neither stream's rows
+    are ever judged late because the other stream ran ahead.
+    """
+    cmd_items = commands.select(
+        "deadline_id",
+        "received_at",
+        F.unix_micros("changed_at").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col("seq").alias("_id"),
+        "op",
+        F.unix_micros("target_ts").alias("target_us"),
+        "label",
+        F.lit(None).cast("string").alias("action"),
+    )
+    probe_items = probes.select(
+        "deadline_id",
+        "received_at",
+        F.unix_micros("requested_at").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.col("request_id").alias("_id"),
+        F.lit(None).cast("string").alias("op"),
+        F.lit(None).cast("long").alias("target_us"),
+        F.lit(None).cast("string").alias("label"),
+        "action",
+    )
+    return (
+        cmd_items.unionByName(probe_items)
+        .groupBy("deadline_id")
+        .applyInPandasWithState(
+            snapshot_processor(),
+            SNAPSHOT_OUTPUT,
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
