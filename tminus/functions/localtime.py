@@ -10,7 +10,7 @@ Rules, all by the time-zone database the JVM ships with:
 * a wall time that occurs twice takes the later instant;
 * an impossible field (month 13, April 31, hour 24, ...) or NULL gives NULL.
 
-Spark's ``make_timestamp`` already follows the first three rules but picks
+Spark's ``make_timestamp`` already follows the first four rules but picks
 the earlier instant of a repeated wall time.  ``resolve_wall_time`` corrects
 that with built-in expressions only: it takes the zone offset one day after
 Spark's instant and checks whether the wall time read with that offset is a
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAY_US = 86_400_000_000
@@ -67,51 +67,70 @@ def _local_wall_us(instant_us: Column, zone: Column) -> Column:
 
 
 def resolve_wall_time(
-    year: Column,
-    month: Column,
-    day: Column,
-    hour: Column,
-    minute: Column,
-    zone: Column,
+    df: DataFrame,
     zone_ids: list[str],
-) -> dict[str, Column]:
-    """Columns describing how a typed wall time resolves in ``zone``.
+    fields: tuple[str, str, str, str, str, str] = ("year", "month", "day", "hour", "minute", "zone"),
+    when: Column | None = None,
+) -> DataFrame:
+    """Add columns describing how each row's typed wall time resolves in its zone.
 
-    Returns a dict of columns:
+    Adds:
 
     * ``wall_time``: the wall time as ``timestamp_ntz`` (NULL if impossible);
     * ``target_ts``: the chosen instant (NULL if impossible or zone unknown);
-    * ``kind``: ``'gap'``, ``'repeat'`` or ``'unique'`` (NULL when unresolved);
+    * ``wall_kind``: ``'gap'``, ``'repeat'`` or ``'unique'`` (NULL when unresolved);
     * ``earlier_ts``: the earlier instant of a repeated wall time, else NULL.
+
+    Only rows where ``when`` holds are resolved (others get NULLs).  Each
+    intermediate value is its own projection step, computed once per row:
+    a zone-dependent conversion costs far more than the rest of a row, and
+    nesting the steps in one expression would repeat them.
     """
-    zone_ok = valid_zone(zone, zone_ids)
-    safe_zone = F.when(zone_ok, zone)
+    y, mo, d, h, mi, zone = (F.col(c) for c in fields)
     zero = F.lit(0)
-    wall_time = F.try_make_timestamp_ntz(year, month, day, hour, minute, zero)
-    # The wall time's reading as if it were UTC, in micros: W.
-    wall_us = F.unix_micros(F.try_make_timestamp(year, month, day, hour, minute, zero, F.lit("UTC")))
-    # Spark's instant: earlier one of a repeat, shifted forward in a gap: E.
-    first_us = F.unix_micros(F.try_make_timestamp(year, month, day, hour, minute, zero, safe_zone))
-    # Offset in force a day later, and the wall time read with it: L.
-    probe_us = first_us + F.lit(DAY_US)
-    offset_after_us = _local_wall_us(probe_us, safe_zone) - probe_us
-    later_us = wall_us - offset_after_us
-    is_repeat = (later_us > first_us) & (_local_wall_us(later_us, safe_zone) == wall_us)
-    is_gap = _local_wall_us(first_us, safe_zone) != wall_us
-    resolved = first_us.isNotNull() & wall_time.isNotNull()
-    chosen_us = F.when(resolved & is_repeat, later_us).when(resolved, first_us)
+    cond = F.lit(True) if when is None else when
+    zone_ok = cond & valid_zone(zone, zone_ids)
+    # W: the wall time read as if it were UTC; E: Spark's instant (earlier one
+    # of a repeat, shifted forward in a gap).
+    step1 = df.select(
+        "*",
+        F.when(cond, F.try_make_timestamp_ntz(y, mo, d, h, mi, zero)).alias("wall_time"),
+        F.unix_micros(F.try_make_timestamp(y, mo, d, h, mi, zero, F.lit("UTC"))).alias("_w_us"),
+        F.when(zone_ok, zone).alias("_zone"),
+    )
+    step2 = step1.select(
+        "*",
+        F.unix_micros(
+            F.try_make_timestamp(y, mo, d, h, mi, zero, F.col("_zone"))
+        ).alias("_e_us"),
+    )
+    # The offset in force a day after E, and the wall time read with it: L.
+    step3 = step2.select(
+        "*",
+        (F.col("_w_us") - (_local_wall_us(F.col("_e_us") + F.lit(DAY_US), F.col("_zone"))
+                           - (F.col("_e_us") + F.lit(DAY_US)))).alias("_l_us"),
+        _local_wall_us(F.col("_e_us"), F.col("_zone")).alias("_e_wall_us"),
+    )
+    step4 = step3.select(
+        "*",
+        ((F.col("_l_us") > F.col("_e_us"))
+         & (_local_wall_us(F.col("_l_us"), F.col("_zone")) == F.col("_w_us"))).alias("_repeat"),
+    )
+    resolved = F.col("_e_us").isNotNull() & F.col("wall_time").isNotNull()
+    repeat = resolved & F.col("_repeat")
     kind = (
         F.when(~resolved, F.lit(None).cast("string"))
-        .when(is_repeat, F.lit("repeat"))
-        .when(is_gap, F.lit("gap"))
+        .when(F.col("_repeat"), F.lit("repeat"))
+        .when(F.col("_e_wall_us") != F.col("_w_us"), F.lit("gap"))
         .otherwise(F.lit("unique"))
     )
-    return {
-        "wall_time": wall_time,
-        "target_ts": F.timestamp_micros(chosen_us),
-        "kind": kind,
-        "earlier_ts": F.when(resolved & is_repeat, F.timestamp_micros(first_us)),
-    }
+    out = step4.select(
+        "*",
+        F.timestamp_micros(F.when(repeat, F.col("_l_us")).when(resolved, F.col("_e_us"))).alias("target_ts"),
+        kind.alias("wall_kind"),
+        F.when(repeat, F.timestamp_micros(F.col("_e_us"))).alias("earlier_ts"),
+    )
+    return out.drop("_w_us", "_zone", "_e_us", "_l_us", "_e_wall_us", "_repeat")
 
 
 def local_fields(ts: Column, zone: str) -> dict[str, Column]:

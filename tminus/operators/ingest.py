@@ -55,25 +55,16 @@ def resolve_submissions(submissions: DataFrame, zone_ids: list[str]) -> DataFram
     Also adds ``wall_time``, ``wall_kind`` and ``earlier_ts`` describing how the
     wall time resolved, for audits of daylight-saving changes.
     """
-    r = resolve_wall_time(
-        F.col("year"),
-        F.col("month"),
-        F.col("day"),
-        F.col("hour"),
-        F.col("minute"),
-        F.col("zone"),
-        zone_ids,
-    )
     is_save = F.col("op") == SAVE
-    keep = [c for c in submissions.columns if c not in ("year", "month", "day", "hour", "minute", "label", "zone")]
-    return submissions.select(
+    resolved = resolve_wall_time(submissions, zone_ids, when=is_save)
+    keep = [c for c in submissions.columns if c not in ("year", "month", "day", "hour", "minute", "label")]
+    return resolved.select(
         *keep,
-        F.col("zone"),
-        F.when(is_save, r["target_ts"]).alias("target_ts"),
+        "target_ts",
         F.when(is_save, clean_label(F.col("label"))).otherwise(F.lit("")).alias("label"),
-        F.when(is_save, r["wall_time"]).alias("wall_time"),
-        F.when(is_save, r["kind"]).alias("wall_kind"),
-        F.when(is_save, r["earlier_ts"]).alias("earlier_ts"),
+        "wall_time",
+        "wall_kind",
+        "earlier_ts",
     )
 
 
@@ -98,8 +89,19 @@ def reject_reason(invalid_ids: Iterable[int] = (0,)) -> Column:
 
 
 def validate_commands(resolved: DataFrame, invalid_ids: Iterable[int] = (0,)) -> DataFrame:
-    """Add ``reject_reason`` to resolved commands."""
-    return resolved.withColumn("reject_reason", reject_reason(invalid_ids))
+    """Add ``reject_reason`` to resolved commands.
+
+    The result is fenced: Catalyst would otherwise push every later filter
+    on ``reject_reason`` (accepted, quarantined) below this projection by
+    inlining the whole wall-time resolution into the filter, where it is
+    evaluated without common-subexpression elimination, several times over.
+    A projection holding a nondeterministic column is never crossed by
+    filter pushdown, so the resolution runs once per row and the filters
+    read the computed column.  The fence column itself is dropped.
+    """
+    validated = resolved.withColumn("reject_reason", reject_reason(invalid_ids))
+    fenced = validated.withColumn("_fence", F.rand(0))
+    return fenced.where(F.col("_fence") >= 0).drop("_fence")
 
 
 def ingest_submissions(
