@@ -3,7 +3,7 @@
 The form accepts at most 24 UTF-16 code units, then trims white space; the
 widget shows a fallback text for an empty label.  White space here is the
 Java/Kotlin notion (C0 separators plus Unicode Z categories), which is wider
-than Spark's ``trim``, so a regular expression does the stripping.
+than Spark's ``trim``, so ``btrim`` strips an explicit set of characters.
 """
 
 from pyspark.sql import Column
@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 MAX_LABEL_UTF16 = 24  # input length cap of the label field, in UTF-16 code units
 
 # Characters stripped from both ends of a label: U+0009-000D, U+001C-001F and
-# the Unicode separator categories (Zs, Zl, Zp).
-WHITESPACE_CLASS = r"[\x{09}-\x{0D}\x{1C}-\x{1F}\p{Z}]"
+# every character of the Unicode separator categories Zs, Zl and Zp.
+WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d"
+    "\u001c\u001d\u001e\u001f"
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Literal texts the widget shows.
 SHOWN_WHEN_EMPTY = "COUNTDOWN"
@@ -23,7 +29,7 @@ SHOWN_WHEN_REACHED = "EVENT REACHED"
 
 def strip_space(col: Column) -> Column:
     """Remove white space (as defined above) from both ends."""
-    return F.regexp_replace(col, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def cap_utf16(col: Column, max_units: int = MAX_LABEL_UTF16) -> Column:
@@ -38,7 +44,12 @@ def cap_utf16(col: Column, max_units: int = MAX_LABEL_UTF16) -> Column:
     last_unit_high = F.hex(F.substring(head, limit - 1, 1))
     split_pair = (F.octet_length(head) == limit) & last_unit_high.between("D8", "DB")
     cut = F.when(split_pair, F.substring(head, 1, limit - 2)).otherwise(head)
-    return F.when(F.octet_length(encoded) <= limit, col).otherwise(F.decode(cut, "UTF-16BE"))
+    # A text of at most 24 UTF-8 bytes has at most 24 UTF-16 units: no encoding needed.
+    return (
+        F.when(F.octet_length(col) <= max_units, col)
+        .when(F.octet_length(encoded) <= limit, col)
+        .otherwise(F.decode(cut, "UTF-16BE"))
+    )
 
 
 def clean_label(col: Column) -> Column:

@@ -104,33 +104,42 @@ def resolve_wall_time(
             F.try_make_timestamp(y, mo, d, h, mi, zero, F.col("_zone"))
         ).alias("_e_us"),
     )
-    # The offset in force a day after E, and the wall time read with it: L.
+    # The offset in force a day after E.  Unless the wall time lies in a gap,
+    # W - E is the offset at E; when both agree no change is near, and the
+    # wall time occurs exactly once.  Only rows near a change (or in a gap)
+    # pay for the two further conversions below.
     step3 = step2.select(
         "*",
-        (F.col("_w_us") - (_local_wall_us(F.col("_e_us") + F.lit(DAY_US), F.col("_zone"))
-                           - (F.col("_e_us") + F.lit(DAY_US)))).alias("_l_us"),
-        _local_wall_us(F.col("_e_us"), F.col("_zone")).alias("_e_wall_us"),
+        (_local_wall_us(F.col("_e_us") + F.lit(DAY_US), F.col("_zone"))
+         - (F.col("_e_us") + F.lit(DAY_US))).alias("_off_after"),
     )
+    near = (F.col("_w_us") - F.col("_e_us")) != F.col("_off_after")
+    later_us = F.col("_w_us") - F.col("_off_after")
     step4 = step3.select(
         "*",
-        ((F.col("_l_us") > F.col("_e_us"))
-         & (_local_wall_us(F.col("_l_us"), F.col("_zone")) == F.col("_w_us"))).alias("_repeat"),
+        F.when(
+            near,
+            (later_us > F.col("_e_us")) & (_local_wall_us(later_us, F.col("_zone")) == F.col("_w_us")),
+        ).otherwise(F.lit(False)).alias("_repeat"),
+        F.when(near, _local_wall_us(F.col("_e_us"), F.col("_zone")) != F.col("_w_us"))
+        .otherwise(F.lit(False))
+        .alias("_gap"),
     )
     resolved = F.col("_e_us").isNotNull() & F.col("wall_time").isNotNull()
     repeat = resolved & F.col("_repeat")
     kind = (
         F.when(~resolved, F.lit(None).cast("string"))
         .when(F.col("_repeat"), F.lit("repeat"))
-        .when(F.col("_e_wall_us") != F.col("_w_us"), F.lit("gap"))
+        .when(F.col("_gap"), F.lit("gap"))
         .otherwise(F.lit("unique"))
     )
     out = step4.select(
         "*",
-        F.timestamp_micros(F.when(repeat, F.col("_l_us")).when(resolved, F.col("_e_us"))).alias("target_ts"),
+        F.timestamp_micros(F.when(repeat, later_us).when(resolved, F.col("_e_us"))).alias("target_ts"),
         kind.alias("wall_kind"),
         F.when(repeat, F.timestamp_micros(F.col("_e_us"))).alias("earlier_ts"),
     )
-    return out.drop("_w_us", "_zone", "_e_us", "_l_us", "_e_wall_us", "_repeat")
+    return out.drop("_w_us", "_zone", "_e_us", "_off_after", "_repeat", "_gap")
 
 
 def local_fields(ts: Column, zone: str) -> dict[str, Column]:

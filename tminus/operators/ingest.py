@@ -118,9 +118,11 @@ def ingest_submissions(
     maximum.  With ``keep_audit`` the wall-time columns stay on the output.
     """
     if dedupe:
-        # Copies are exact, so any row per seq will do; the aggregate combines
-        # map-side before it shuffles on seq.
-        submissions = submissions.dropDuplicates(["seq"])
+        # Rows with equal seq are exact copies, so a plain distinct drops
+        # them: a hash aggregate on the whole row that combines map-side
+        # before the shuffle (dropDuplicates on seq would need first() over
+        # string columns, which falls back to a sort-based aggregate).
+        submissions = submissions.distinct()
     out = validate_commands(resolve_submissions(submissions, zone_ids), invalid_ids)
     cols = list(COMMAND_COLUMNS)
     if keep_audit:
@@ -139,18 +141,23 @@ def quarantined(commands: DataFrame) -> DataFrame:
 
 
 def outcome_counts(commands: DataFrame) -> DataFrame:
-    """Count commands per outcome: accepted saves, accepted deletes and each reason.
+    """Count distinct commands (``seq``) per outcome: accepted saves, accepted deletes, each reason.
 
-    Always six rows; outcomes with no command count 0.  The aggregation is a
-    single global ``count_if`` pass (map-side partials, one tiny final merge),
-    so it does not shuffle the log.
+    Always six rows; outcomes with no command count 0.  ``commands`` may hold
+    copies of a command: only the narrow ``(outcome, seq)`` pairs are made
+    distinct (partial distinct per partition, then one shuffle of the pairs),
+    and a single global ``count_if`` pass counts them.
     """
     reason = F.col("reject_reason")
-    outcomes = [
-        ("accepted_save", reason.isNull() & (F.col("op") == SAVE)),
-        ("accepted_delete", reason.isNull() & (F.col("op") == DELETE)),
-    ] + [(r, reason == r) for r in REJECT_REASONS]
-    counts = commands.agg(
+    outcome = (
+        F.when(reason.isNotNull(), reason)
+        .when(F.col("op") == SAVE, F.lit("accepted_save"))
+        .when(F.col("op") == DELETE, F.lit("accepted_delete"))
+    )
+    pairs = commands.select(outcome.alias("outcome"), "seq").distinct()
+    names = ["accepted_save", "accepted_delete", *REJECT_REASONS]
+    outcomes = [(name, F.col("outcome") == name) for name in names]
+    counts = pairs.agg(
         *[F.count_if(cond).alias(f"n{i}") for i, (_, cond) in enumerate(outcomes)]
     )
     stacked = F.expr(
