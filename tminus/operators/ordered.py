@@ -82,16 +82,23 @@ def scan(
         inner[out] = F.last(F.col(value), ignorenulls=True).over(after)
     d = d.select("*", *[c.alias(f"_in_{o}") for o, c in inner.items()])
 
-    # One summary row per (key, bucket): the bucket's last / first value.
+    # One summary row per (key, bucket): the bucket's last / first value.  It
+    # is taken over the same (key, bucket) partitioning as the windows above
+    # (a whole-partition window, then one row per partition), so the input is
+    # shuffled once and both branches read the same exchange.
     backward = list(last_upto) + list(last_before)
-    aggs = []
+    whole = Window.partitionBy(key, _B)
+    extremes = []
     for value, out in backward:
         v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
-        aggs.append(F.max(v).getField("_v").alias(f"_bl_{out}"))
+        extremes.append(F.max(v).over(whole).getField("_v").alias(f"_bl_{out}"))
     for value, out in first_after:
         v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
-        aggs.append(F.min(v).getField("_v").alias(f"_bf_{out}"))
-    summary = d.groupBy(key, _B).agg(*aggs)
+        extremes.append(F.min(v).over(whole).getField("_v").alias(f"_bf_{out}"))
+    per_bucket = d.select(key, _B, *extremes)
+    summary = per_bucket.groupBy(key, _B).agg(
+        *[F.first(c).alias(c) for c in per_bucket.columns if c not in (key, _B)]
+    )
 
     per_key = Window.partitionBy(key)
     prev_buckets = per_key.orderBy(F.col(_B).asc()).rowsBetween(Window.unboundedPreceding, -1)

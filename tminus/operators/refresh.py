@@ -28,8 +28,13 @@ TARGET_REACHED = "target_reached"
 
 
 def distinct_requests(refreshes: DataFrame) -> DataFrame:
-    """Requests with a known action, one row per ``request_id`` (copies collapse)."""
-    return refreshes.where(F.col("action").isin(*UPDATE_ACTIONS)).dropDuplicates(["request_id"])
+    """Requests with a known action, one row per ``request_id``.
+
+    Rows with equal ``request_id`` are exact copies, so ``distinct`` on the
+    columns used drops them with a hash aggregate that combines map-side.
+    """
+    cols = ["request_id", "device_id", "deadline_id", "action", "requested_at"]
+    return refreshes.where(F.col("action").isin(*UPDATE_ACTIONS)).select(*cols).distinct()
 
 
 def covered_widgets(requests: DataFrame, widgets: DataFrame) -> DataFrame:

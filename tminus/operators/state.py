@@ -52,8 +52,8 @@ def current_deadlines(accepted: DataFrame, as_of: Column | None = None) -> DataF
 
 
 def live_instances(instances: DataFrame) -> DataFrame:
-    """One row per placed widget (repeated listings collapse)."""
-    return instances.dropDuplicates(["deadline_id"]).select("deadline_id", "device_id")
+    """One row per placed widget (repeated listings are exact copies and collapse)."""
+    return instances.select("deadline_id", "device_id").distinct()
 
 
 def attach_deadlines(widgets: DataFrame, deadlines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ bucketed ``scan`` so hot keys stay split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -166,6 +167,7 @@ def status_timeline(
     start: datetime | str,
     end: datetime | str,
     bucket_seconds: int = BUCKET_SECONDS,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Intervals ``[start_at, end_at)`` of constant status and record per key, tiling the window.
 
@@ -176,7 +178,12 @@ def status_timeline(
     gives the ``UNSET`` stretch before it.  Stretches are clipped to the
     window and empty ones dropped; neighbouring ``UNSET`` stretches then merge
     (gaps and islands, with two more bucketed scans).
+
+    Each scan reads its input twice (windows and bucket summary), so chained
+    scans repeat the work below them; ``stage(df, name)`` may materialise the
+    intermediate results (for example by writing them to shared storage).
     """
+    stage = stage or (lambda df, _name: df)
     w0, w1 = instant(start), instant(end)
     nxt_t = F.col("next.changed_at")
     open_end = F.coalesce(nxt_t, w1)
@@ -209,15 +216,18 @@ def status_timeline(
     )
     # Islands: a stretch starts a new interval unless it and the previous one are both UNSET.
     with_prev = scan(
-        clipped,
+        stage(clipped, "stretches"),
         "deadline_id",
         "start_at",
         last_before=[("status", "_prev_status")],
         bucket_seconds=bucket_seconds,
     )
-    starts = with_prev.where(
-        (F.col("status") != UNSET) | F.col("_prev_status").isNull() | (F.col("_prev_status") != UNSET)
-    ).drop("_prev_status")
+    starts = stage(
+        with_prev.where(
+            (F.col("status") != UNSET) | F.col("_prev_status").isNull() | (F.col("_prev_status") != UNSET)
+        ).drop("_prev_status"),
+        "interval_starts",
+    )
     with_next = scan(
         starts,
         "deadline_id",

@@ -35,6 +35,9 @@ def validated_commands(
 ) -> DataFrame:
     """The command log resolved and validated (one row per distinct ``seq`` if ``dedupe``)."""
     subs = T.read_submissions(spark, root)
+    if not dedupe:
+        # With de-duplication the shuffle already spreads the resolution.
+        subs = T.spread(subs)
     return I.ingest_submissions(subs, known_zone_ids(spark), dedupe=dedupe, keep_audit=keep_audit)
 
 
@@ -42,6 +45,19 @@ def accepted_commands(spark: SparkSession, root: str, dedupe: bool = True) -> Da
     return I.accepted(validated_commands(spark, root, dedupe=dedupe))
 
 
+def staged_accepted(spark: SparkSession, root: str, job: str, dedupe: bool = False) -> DataFrame:
+    """Accepted commands written once to the shared folder and read back.
+
+    Jobs whose plans read the commands more than once (ordered scans read
+    them for the per-bucket windows and again for the bucket summaries)
+    start from this table: wall-time resolution runs once, later stages
+    read narrow Parquet columns, and the written table cuts the lineage, so
+    a lost executor costs a re-read rather than a re-resolution of the log.
+    """
+    acc = accepted_commands(spark, root, dedupe=dedupe)
+    return T.write_table(acc, f"{T.new_output_dir(spark, job)}/accepted")
+
+
 def deadlines_at(spark: SparkSession, root: str, as_of: str | None) -> DataFrame:
     """Records in force at ``as_of`` (all commands when ``as_of`` is None)."""
     acc = accepted_commands(spark, root, dedupe=False)
@@ -156,42 +172,51 @@ def ambiguous_local_times(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- timeline
 
 
-def _outcomes(spark: SparkSession, root: str, until: str) -> DataFrame:
+def _outcomes(spark: SparkSession, root: str, until: str, job: str) -> DataFrame:
     # Copies of a command would pose as its own successor, so the log is
     # de-duplicated inside the scan's partitioning.
-    acc = accepted_commands(spark, root, dedupe=False)
+    acc = staged_accepted(spark, root, job)
     return TL.save_outcomes(TL.with_successor(acc, dedupe=True), until)
 
 
 def save_outcomes(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
     """Every accepted save: completed, replaced, deleted or pending, when and by what."""
-    return _outcomes(spark, root, until).select(
+    return _outcomes(spark, root, until, "save_outcomes").select(
         "seq", "deadline_id", "target_ts", "fire_at", "outcome", "ended_at", "ended_by_seq"
     )
 
 
 def completion_events(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
     """Every deadline that came due before it was replaced or deleted, with its fire time."""
-    return TL.completion_events(_outcomes(spark, root, until))
+    return TL.completion_events(_outcomes(spark, root, until, "completion_events"))
 
 
 def status_timeline(
     spark: SparkSession, root: str, start: str = LOG_START, end: str = UNTIL
 ) -> DataFrame:
     """Intervals of constant countdown status per key over ``[start, end)``."""
-    acc = accepted_commands(spark, root, dedupe=False)
-    neighbours = TL.with_successor(acc, dedupe=True, with_predecessor=True)
-    return TL.status_timeline(neighbours, start, end)
+    out = T.new_output_dir(spark, "status_timeline")
+    acc = staged_accepted(spark, root, "status_timeline")
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return T.write_table(df, f"{out}/{name}")
+
+    neighbours = stage(TL.with_successor(acc, dedupe=True, with_predecessor=True), "neighbours")
+    return TL.status_timeline(neighbours, start, end, stage=stage)
 
 
 def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
     """How late completion alarms reached phones, per completion."""
-    done = _outcomes(spark, root, until).where(F.col("outcome") == TL.COMPLETED)
+    out = T.new_output_dir(spark, "alarm_delivery_delays")
+    done = T.write_table(
+        _outcomes(spark, root, until, "alarm_delivery_delays").where(F.col("outcome") == TL.COMPLETED),
+        f"{out}/completions",
+    )
     reqs = (
         T.read_refreshes(spark, root)
         .where(F.col("action") == R.TARGET_REACHED)
-        .dropDuplicates(["request_id"])
         .select("request_id", "deadline_id", "requested_at")
+        .distinct()
     )
     return TL.alarm_delivery_delays(done, reqs)
 
@@ -199,15 +224,15 @@ def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) ->
 # ---------------------------------------------------------------- snapshots
 
 
-def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+def _snapshots(spark: SparkSession, root: str, job: str) -> DataFrame:
     widgets = S.live_instances(T.read_instances(spark, root))
-    acc = accepted_commands(spark, root, dedupe=False)
+    acc = staged_accepted(spark, root, job)
     return R.refresh_snapshots(T.read_refreshes(spark, root), widgets, acc)
 
 
 def refresh_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Answer every update request as the widgets stood at its time; written as a table."""
-    snaps = _snapshots(spark, root).select(
+    snaps = _snapshots(spark, root, "refresh_snapshots").select(
         "request_id", "action", "deadline_id", "requested_at", *B.BOARD_COLUMNS
     )
     return T.write_table(snaps, f"{T.new_output_dir(spark, 'refresh_snapshots')}/snapshots")
@@ -215,7 +240,7 @@ def refresh_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def boot_rearm(spark: SparkSession, root: str) -> DataFrame:
     """Completion alarms re-armed by each phone restart."""
-    return R.boot_rearm(_snapshots(spark, root))
+    return R.boot_rearm(_snapshots(spark, root, "boot_rearm"))
 
 
 def periodic_snapshots(
@@ -227,7 +252,7 @@ def periodic_snapshots(
 ) -> DataFrame:
     """Every live widget on a fixed time grid (the periodic safety-net update)."""
     widgets = S.live_instances(T.read_instances(spark, root))
-    acc = accepted_commands(spark, root, dedupe=False)
+    acc = staged_accepted(spark, root, "periodic_snapshots")
     snaps = R.periodic_snapshots(widgets, acc, start, end, every_ms)
     return snaps.select("tick_at", "deadline_id", *B.BOARD_COLUMNS)
 

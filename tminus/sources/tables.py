@@ -42,6 +42,20 @@ def read_pref_dump(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pref_dump")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    Parquet splits only at row-group boundaries, so a small table written as
+    one row group is read by one task, and a CPU-heavy projection on it runs
+    on one core.  A large table has far more splits than cores and is left
+    as it is (no shuffle).  Only the split count is planned, nothing runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for durable intermediate data.
 
