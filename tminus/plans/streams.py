@@ -92,6 +92,10 @@ def _accepted_stream(
     else:
         marked = with_heartbeats(source, beats, LATENESS)
     timely = on_time(marked, "changed_at")
+    if beats is None:
+        # The per-key timers shuffle on deadline_id anyway; doing it before
+        # validation spreads the wall-time resolution over the same tasks.
+        timely = timely.repartition("deadline_id")
     return I.accepted(I.ingest_submissions(timely, known_zone_ids(spark), dedupe=False))
 
 
