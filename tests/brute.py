@@ -6,7 +6,6 @@ lists, the slow obvious way.  Used only by the tests, on small tables.
 
 from __future__ import annotations
 
-import bisect
 import re
 import unicodedata
 import zoneinfo

@@ -4,7 +4,6 @@ from datetime import datetime, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import assert_same, rows

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import fire_at, instant, to_datetime
@@ -77,7 +77,7 @@ def evaluate_at(
         F.lit(0).alias("_kind"),
         F.col("seq").alias("_id"),
         F.struct("op", "target_ts", "label").alias("_rec"),
-        F.lit(None).cast(packed_type(probes)).alias("_probe"),
+        F.lit(None).cast(_packed_type(probes)).alias("_probe"),
     )
     probe_rows = probes.select(
         "deadline_id",
@@ -104,7 +104,7 @@ def evaluate_at(
     )
 
 
-def packed_type(df: DataFrame) -> str:
+def _packed_type(df: DataFrame) -> str:
     return "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in df.schema.fields) + ">"
 
 
@@ -168,7 +168,3 @@ def periodic_snapshots(
     probes = periodic_probes(widgets, start, end, every_ms)
     width = bucket_seconds or max(1, every_ms // 1000)
     return evaluate_at(probes, "tick_at", accepted, bucket_seconds=width)
-
-
-def as_column(value: datetime | str | Column) -> Column:
-    return value if isinstance(value, Column) else instant(value)
