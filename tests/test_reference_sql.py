@@ -24,6 +24,9 @@ CASES = [
     ("restore_and_apply", SQL.RESTORE_AND_APPLY, ["deadline_id"]),
     ("export_store_entries", SQL.EXPORT_STORE_ENTRIES, ["device_id", "pref_key"]),
     ("refresh_snapshots", SQL.REFRESH_SNAPSHOTS, ["request_id", "deadline_id"]),
+    ("boot_rearm", SQL.BOOT_REARM, ["request_id", "deadline_id"]),
+    ("periodic_snapshots", SQL.PERIODIC_SNAPSHOTS, ["tick_at", "deadline_id"]),
+    ("alarm_delivery_delays", SQL.ALARM_DELIVERY_DELAYS, ["seq"]),
 ]
 
 

@@ -227,3 +227,57 @@ SELECT request_id, action, deadline_id, requested_at,
     {_board("j.rec_target", "j.rec_label", "j.requested_at")}
 FROM j
 """
+
+BOOT_REARM = f"""
+WITH q AS ({_REQUESTS} AND action = 'boot'),
+covered AS (
+    SELECT q.request_id, q.device_id, w.deadline_id, q.requested_at FROM q
+    JOIN ({_WIDGETS}) w ON w.device_id = q.device_id
+),
+c AS ({_LAST_PER_INSTANT}),
+j AS (
+    SELECT covered.*, CASE WHEN c.op = 'save' THEN c.target_ts END AS target_ts
+    FROM covered ASOF LEFT JOIN c
+    ON covered.deadline_id = c.deadline_id AND covered.requested_at >= c.changed_at
+)
+SELECT request_id, device_id, deadline_id, requested_at, target_ts,
+    target_ts + INTERVAL 500 MILLISECOND AS fire_at
+FROM j
+WHERE target_ts IS NOT NULL AND (epoch_us(target_ts) // 1000) > 0
+  AND (epoch_us(target_ts) // 1000) > (epoch_us(requested_at) // 1000)
+"""
+
+PERIODIC_SNAPSHOTS = f"""
+WITH ticks AS (
+    SELECT TIMESTAMPTZ '2026-04-01 00:00:00+00' + to_milliseconds(n * 1800000) AS tick_at
+    FROM range(48) t(n)
+),
+probes AS (SELECT ticks.tick_at, w.deadline_id FROM ticks CROSS JOIN ({_WIDGETS}) w),
+c AS ({_LAST_PER_INSTANT}),
+j AS (
+    SELECT probes.*, CASE WHEN c.op = 'save' THEN c.target_ts END AS rec_target,
+        CASE WHEN c.op = 'save' THEN c.label END AS rec_label
+    FROM probes ASOF LEFT JOIN c
+    ON probes.deadline_id = c.deadline_id AND probes.tick_at >= c.changed_at
+)
+SELECT tick_at, deadline_id, {_board("j.rec_target", "j.rec_label", "j.tick_at")}
+FROM j
+"""
+
+ALARM_DELIVERY_DELAYS = f"""
+WITH done AS (SELECT * FROM ({SAVE_OUTCOMES_ALL}) WHERE outcome = 'completed'),
+r AS (
+    SELECT deadline_id, requested_at, min(request_id) AS request_id FROM refreshes
+    WHERE action = 'target_reached' AND deadline_id IS NOT NULL
+    GROUP BY deadline_id, requested_at
+),
+m AS (
+    SELECT done.seq, done.deadline_id, done.fire_at, done.next_at, r.request_id, r.requested_at
+    FROM done ASOF LEFT JOIN r ON done.deadline_id = r.deadline_id AND r.requested_at >= done.fire_at
+)
+SELECT seq, deadline_id, fire_at,
+    CASE WHEN ok THEN request_id END AS request_id,
+    CASE WHEN ok THEN requested_at END AS requested_at,
+    CASE WHEN ok THEN (epoch_us(requested_at) // 1000) - (epoch_us(fire_at) // 1000) END AS delay_ms
+FROM (SELECT *, request_id IS NOT NULL AND (next_at IS NULL OR requested_at < next_at) AS ok FROM m)
+"""
