@@ -170,3 +170,41 @@ def test_export_store_entries(spark, case):
     got = rows(jobs.export_store_entries(spark, case["root"]))
     recs = list(brute.current(case["acc"], UNTIL).values())
     assert_same(got, brute.export(recs), ["device_id", "pref_key"])
+
+
+def test_quarantine_by_device(spark, case):
+    from datetime import date, timedelta
+
+    got = rows(jobs.quarantine_by_device(spark, case["root"]))
+    counts = {}
+    for c in case["cmds"]:
+        if c["reject_reason"] is not None:
+            day = date(1970, 1, 1) + timedelta(days=c["received_at"] // 86_400_000_000)
+            k = (c["device_id"], day, c["reject_reason"])
+            counts[k] = counts.get(k, 0) + 1
+    exp = [dict(device_id=k[0], day=k[1], reject_reason=k[2], commands=n) for k, n in counts.items()]
+    assert_same(got, exp, ["device_id", "day", "reject_reason"])
+
+
+def test_label_truncations(spark, case):
+    got = rows(jobs.label_truncations(spark, case["root"]))
+    sub = pd.read_parquet(f"{case['root']}/submissions.parquet").drop_duplicates("seq")
+    exp = []
+    for r in sub.to_dict("records"):
+        if brute.none(r["op"]) != "save":
+            continue
+        typed = brute.none(r["label"]) or ""
+        capped, units = "", 0
+        for ch in typed:
+            u = 2 if ord(ch) > 0xFFFF else 1
+            if units + u > 24:
+                break
+            capped += ch
+            units += u
+        stored = brute.clean_label(typed)
+        if capped != typed or stored != capped:
+            did = brute.none(r["deadline_id"])
+            exp.append(dict(seq=int(r["seq"]), deadline_id=None if did is None else int(did), typed_label=typed,
+                            stored_label=stored, cut=capped != typed, stripped=stored != capped,
+                            lost=typed[len(capped):]))
+    assert_same(got, exp, ["seq"])

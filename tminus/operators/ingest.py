@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import epoch_ms
-from tminus.functions.labels import clean_label
+from tminus.functions.labels import cap_utf16, clean_label, strip_space
 from tminus.functions.localtime import resolve_wall_time
 
 SAVE = "save"
@@ -167,3 +167,40 @@ def outcome_counts(commands: DataFrame) -> DataFrame:
         )
     )
     return counts.select(stacked)
+
+
+def rejects_by_device(commands: DataFrame) -> DataFrame:
+    """Rejected commands per phone, UTC day of arrival and reason.
+
+    ``commands`` holds one row per distinct command.  One ``groupBy`` with
+    partial counts before the shuffle; a phone with a broken clock or form
+    shows up as a run of days with many rejects.
+    """
+    rejected = commands.where(F.col("reject_reason").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    return rejected.groupBy("device_id", day.alias("day"), "reject_reason").agg(
+        F.count(F.lit(1)).alias("commands")
+    )
+
+
+def label_changes(submissions: DataFrame) -> DataFrame:
+    """Saves whose stored label differs from the typed one, and how.
+
+    ``cut`` marks labels shortened to the 24-unit cap, ``stripped`` labels
+    that lost white space at either end afterwards; ``lost`` is the text
+    cut off by the cap.  ``submissions`` holds one row per distinct command.
+    """
+    saves = submissions.where(F.col("op") == SAVE)
+    typed = F.coalesce(F.col("label"), F.lit(""))
+    capped = cap_utf16(typed)
+    stored = strip_space(capped)
+    out = saves.select(
+        "seq",
+        "deadline_id",
+        typed.alias("typed_label"),
+        stored.alias("stored_label"),
+        (capped != typed).alias("cut"),
+        (stored != capped).alias("stripped"),
+        F.substring(typed, F.length(capped) + 1, 1 << 30).alias("lost"),
+    )
+    return out.where(F.col("cut") | F.col("stripped"))

@@ -87,6 +87,17 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return I.outcome_counts(validated_commands(spark, root, dedupe=False))
 
 
+def quarantine_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected commands per phone, UTC day and reason, to find phones sending bad commands."""
+    return I.rejects_by_device(validated_commands(spark, root))
+
+
+def label_truncations(spark: SparkSession, root: str) -> DataFrame:
+    """Saves whose label was cut at 24 UTF-16 units or stripped, with the text lost."""
+    subs = T.read_submissions(spark, root).distinct()
+    return I.label_changes(subs)
+
+
 # ---------------------------------------------------------------- state
 
 
