@@ -27,6 +27,8 @@ CASES = [
     ("boot_rearm", SQL.BOOT_REARM, ["request_id", "deadline_id"]),
     ("periodic_snapshots", SQL.PERIODIC_SNAPSHOTS, ["tick_at", "deadline_id"]),
     ("alarm_delivery_delays", SQL.ALARM_DELIVERY_DELAYS, ["seq"]),
+    ("status_timeline", SQL.STATUS_TIMELINE, ["deadline_id", "start_at"]),
+    ("propose_targets", SQL.PROPOSE_TARGETS, ["deadline_id"]),
 ]
 
 

@@ -281,3 +281,57 @@ SELECT seq, deadline_id, fire_at,
     CASE WHEN ok THEN (epoch_us(requested_at) // 1000) - (epoch_us(fire_at) // 1000) END AS delay_ms
 FROM (SELECT *, request_id IS NOT NULL AND (next_at IS NULL OR requested_at < next_at) AS ok FROM m)
 """
+
+# Status intervals, stated as: the status at every breakpoint (window start,
+# command instants, target instants inside the window), with equal
+# neighbours merged.
+STATUS_TIMELINE = f"""
+WITH a AS ({_ACCEPTED}),
+c AS ({_LAST_PER_INSTANT}),
+pts AS (
+    SELECT DISTINCT deadline_id, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS p FROM a
+    UNION
+    SELECT deadline_id, changed_at FROM a
+    WHERE changed_at > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND changed_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+    UNION
+    SELECT deadline_id, target_ts FROM a WHERE op = 'save'
+      AND target_ts > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND target_ts < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+),
+st AS (
+    SELECT pts.deadline_id, pts.p,
+        CASE WHEN c.op IS NULL OR c.op = 'delete' THEN 'UNSET'
+             WHEN c.target_ts <= pts.p THEN 'REACHED' ELSE 'COUNTING' END AS status,
+        CASE WHEN c.op = 'save' THEN c.seq END AS seq
+    FROM pts ASOF LEFT JOIN c ON pts.deadline_id = c.deadline_id AND pts.p >= c.changed_at
+),
+chg AS (
+    SELECT *, lag(status) OVER w AS prev_status, lag(seq) OVER w AS prev_seq
+    FROM st WINDOW w AS (PARTITION BY deadline_id ORDER BY p)
+),
+starts AS (
+    SELECT * FROM chg
+    WHERE prev_status IS NULL OR prev_status <> status OR prev_seq IS DISTINCT FROM seq
+)
+SELECT deadline_id, p AS start_at,
+    coalesce(lead(p) OVER (PARTITION BY deadline_id ORDER BY p), TIMESTAMPTZ '2026-05-01 00:00:00+00') AS end_at,
+    status, seq
+FROM starts
+"""
+
+PROPOSE_TARGETS = f"""
+WITH j AS (
+    SELECT w.deadline_id, r.target_ts, r.label,
+        r.target_ts IS NOT NULL AND (epoch_us(r.target_ts) // 1000) > 0 AS has
+    FROM ({_WIDGETS}) w LEFT JOIN ({CURRENT_DEADLINES}) r USING (deadline_id)
+),
+loc AS (
+    SELECT *,
+        CASE WHEN has THEN timezone('America/New_York', target_ts)
+             ELSE timezone('America/New_York', TIMESTAMPTZ '2026-04-15 00:00:00+00') + INTERVAL 7 DAY END AS t
+    FROM j
+)
+SELECT deadline_id, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+    CAST(day(t) AS INTEGER) AS day, CAST(hour(t) AS INTEGER) AS hour, CAST(minute(t) AS INTEGER) AS minute,
+    CASE WHEN has THEN coalesce(label, '') ELSE '' END AS label, NOT has AS is_default
+FROM loc
+"""
