@@ -16,6 +16,7 @@ CASES = [
     ("orphan_records", SQL.ORPHAN_RECORDS, ["deadline_id"]),
     ("pending_alarms", SQL.PENDING_ALARMS, ["deadline_id"]),
     ("countdown_board", SQL.COUNTDOWN_BOARD, ["deadline_id"]),
+    ("countdown_board_compact", SQL.COUNTDOWN_BOARD_COMPACT, ["deadline_id"]),
     ("board_status_counts", SQL.BOARD_STATUS_COUNTS, ["status"]),
     ("save_confirmations", SQL.SAVE_CONFIRMATIONS, ["seq"]),
     ("save_outcomes", SQL.SAVE_OUTCOMES, ["seq"]),
@@ -29,9 +30,19 @@ CASES = [
     ("alarm_delivery_delays", SQL.ALARM_DELIVERY_DELAYS, ["seq"]),
     ("status_timeline", SQL.STATUS_TIMELINE, ["deadline_id", "start_at"]),
     ("propose_targets", SQL.PROPOSE_TARGETS, ["deadline_id"]),
+    ("ambiguous_local_times", SQL.AMBIGUOUS_LOCAL_TIMES, ["seq"]),
+    ("quarantine_by_device", SQL.QUARANTINE_BY_DEVICE, ["device_id", "day", "reject_reason"]),
+    ("label_truncations", SQL.LABEL_TRUNCATIONS, ["seq"]),
 ]
 
 
+def _value(v):
+    """Instants as epoch micros; wall times (naive) as text, the way the Spark rows show them."""
+    if hasattr(v, "hour") and hasattr(v, "tzinfo"):
+        return str(v) if v.tzinfo is None else brute.us(v)
+    return v
+
+
 def duck(root: str, sql: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -41,7 +52,7 @@ def duck(root: str, sql: str) -> list[dict]:
     names = [d[0] for d in cur.description]
     out = []
     for row in cur.fetchall():
-        out.append({n: (brute.us(v) if hasattr(v, "tzinfo") and hasattr(v, "hour") else v) for n, v in zip(names, row)})
+        out.append({n: _value(v) for n, v in zip(names, row)})
     return out
 
 

@@ -17,8 +17,10 @@ _WHITESPACE = " || ".join(
     + [8232, 8233, 8239, 8287, 12288]
 )
 
-VALIDATED_COMMANDS = f"""
-WITH sub AS (SELECT DISTINCT * FROM submissions),
+# Distinct submissions with ``label_capped``: the longest prefix of whole code
+# points of the typed label whose UTF-16 length is at most 24.
+_CAPPED_CTES = """
+sub AS (SELECT DISTINCT * FROM submissions),
 split AS (
     SELECT *, string_split(coalesce(label, ''), '') AS chars FROM sub
 ),
@@ -30,7 +32,11 @@ capped AS (
         array_to_string(chars[1:len(list_filter(range(1, len(chars) + 1), lambda i: list_sum(w[1:i]) <= 24))], '')
             AS label_capped
     FROM units
-),
+)
+"""
+
+VALIDATED_COMMANDS = f"""
+WITH {_CAPPED_CTES},
 resolved AS (
     SELECT seq, deadline_id, device_id, op, changed_at, received_at,
         CASE WHEN op = 'save' AND year IS NOT NULL AND month BETWEEN 1 AND 12 AND day >= 1
@@ -88,11 +94,17 @@ WHERE target_ts + INTERVAL 500 MILLISECOND > TIMESTAMPTZ '2026-04-15 00:00:00+00
 """
 
 
-def _board(target: str, label: str, at: str) -> str:
-    """Board columns for a record's ``target`` and ``label`` expressions at instant expression ``at``."""
+def _board(target: str, label: str, at: str, compact: bool = False) -> str:
+    """Board columns for a record's ``target`` and ``label`` expressions at instant expression ``at``.
+
+    ``compact`` gives the phone's short text, ``MM:SS`` under one hour.
+    """
     left = f"((epoch_us({target}) // 1000) - (epoch_us({at}) // 1000))"
     secs = f"({left} // 1000)"
     unset = f"{target} IS NULL OR (epoch_us({target}) // 1000) <= 0"
+    short = (
+        f"WHEN {left} < 3600000 THEN printf('%02d:%02d', ({secs} // 60) % 60, {secs} % 60)" if compact else ""
+    )
     reached = f"(epoch_us({target}) // 1000) <= (epoch_us({at}) // 1000)"
     return f"""
         CASE WHEN {unset} THEN 'UNSET' WHEN {reached} THEN 'REACHED' ELSE 'COUNTING' END AS status,
@@ -100,6 +112,7 @@ def _board(target: str, label: str, at: str) -> str:
         CASE WHEN NOT ({unset}) THEN {target} END AS target_ts,
         CASE WHEN {unset} THEN NULL WHEN {reached} THEN 0 ELSE {left} END AS remaining_ms,
         CASE WHEN {unset} THEN NULL WHEN {reached} THEN 'EVENT REACHED'
+             {short}
              ELSE printf('%d:%02d:%02d', {secs} // 3600, ({secs} // 60) % 60, {secs} % 60) END AS display_text
     """
 
@@ -112,6 +125,12 @@ SELECT w.deadline_id, w.device_id, TIMESTAMPTZ '2026-04-15 00:00:00+00' AS as_of
 FROM ({_WIDGETS}) w LEFT JOIN ({CURRENT_DEADLINES}) r USING (deadline_id)
 """
 
+COUNTDOWN_BOARD_COMPACT = f"""
+SELECT w.deadline_id, w.device_id, TIMESTAMPTZ '2026-04-15 00:00:00+00' AS as_of,
+    {_board("r.target_ts", "r.label", "TIMESTAMPTZ '2026-04-15 00:00:00+00'", compact=True)}
+FROM ({_WIDGETS}) w LEFT JOIN ({CURRENT_DEADLINES}) r USING (deadline_id)
+"""
+
 BOARD_STATUS_COUNTS = f"""
 SELECT s.status, count(b.status) AS widgets
 FROM (VALUES ('UNSET'), ('COUNTING'), ('REACHED')) AS s(status)
@@ -335,3 +354,52 @@ SELECT deadline_id, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER)
     CASE WHEN has THEN coalesce(label, '') ELSE '' END AS label, NOT has AS is_default
 FROM loc
 """
+
+# DuckDB resolves a repeated wall time to the later instant and a skipped one
+# with the offset from before the change.  A wall time is skipped when that
+# instant reads back as a different wall time; it is repeated when reading it
+# with the offset from a day earlier gives an earlier instant with the same
+# wall time.
+AMBIGUOUS_LOCAL_TIMES = f"""
+WITH s AS (
+    SELECT a.seq, a.deadline_id, sub.zone, a.target_ts,
+        make_timestamp(sub.year, sub.month, sub.day, sub.hour, sub.minute, 0.0) AS wall_time
+    FROM ({_ACCEPTED}) a JOIN (SELECT DISTINCT seq, zone, year, month, day, hour, minute FROM submissions) sub
+    USING (seq)
+    WHERE a.op = 'save'
+),
+o AS (
+    SELECT *,
+        timezone(zone, target_ts) AS back,
+        wall_time - (timezone(zone, target_ts - INTERVAL 1 DAY) - (target_ts - INTERVAL 1 DAY)::TIMESTAMP) AS earlier_naive
+    FROM s
+),
+e AS (
+    SELECT *, timezone('UTC', earlier_naive::TIMESTAMP) AS earlier_instant FROM o
+)
+SELECT seq, deadline_id, zone, wall_time,
+    CASE WHEN back <> wall_time THEN 'gap' ELSE 'repeat' END AS kind,
+    target_ts,
+    CASE WHEN back = wall_time THEN earlier_instant END AS earlier_ts
+FROM e
+WHERE back <> wall_time
+   OR (earlier_instant < target_ts AND timezone(zone, earlier_instant) = wall_time)
+"""
+
+QUARANTINE_BY_DEVICE = f"""
+SELECT device_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, reject_reason, count(*) AS commands
+FROM ({VALIDATED_COMMANDS}) WHERE reject_reason IS NOT NULL
+GROUP BY ALL
+"""
+
+LABEL_TRUNCATIONS = f"""
+WITH {_CAPPED_CTES},
+l AS (
+    SELECT seq, deadline_id, coalesce(label, '') AS typed_label, label_capped,
+        trim(label_capped, {_WHITESPACE}) AS stored_label
+    FROM capped WHERE op = 'save'
+)
+SELECT seq, deadline_id, typed_label, stored_label, label_capped <> typed_label AS cut,
+    stored_label <> label_capped AS stripped, substr(typed_label, length(label_capped) + 1) AS lost
+FROM l WHERE label_capped <> typed_label OR stored_label <> label_capped
+"""
