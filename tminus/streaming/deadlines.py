@@ -1,20 +1,24 @@
 """A durable deadlines table kept current from the command stream.
 
-Each micro-batch reduces its accepted commands to the last one per key and
-merges that with the previous version of the table by the same rule (last
-``(changed_at, seq)`` wins), writing the result as a new version.  The table
-keeps delete markers, so a late save older than a delete cannot revive a
-key, and an older command never replaces a newer one; the merge is
-idempotent, so a replayed batch changes nothing.  The live deadlines are the
-rows whose last command is a save.
+The upsert store is Spark's own state store: a streaming ``groupBy`` on the
+key keeps, per key, the last accepted command by ``(changed_at, seq)``,
+deletes included.  An older command never replaces a newer one, and a late
+save older than a delete cannot revive the key, because the delete stays in
+state as the key's maximum.  In update mode each micro-batch emits only the
+keys whose last command changed; they are appended once per batch (replays
+are skipped) to a changelog tagged with the batch id.  The table is the
+newest changelog row per key, and the live deadlines are those whose last
+command is a save.
 
-Parquet has no in-place upsert, so every batch writes a full new version;
-a version is one ``groupBy(key)`` over the previous version and the batch.
+Writing costs grow with the batch, not the table; reading folds the changelog
+with one ``groupBy`` (partial aggregation before the shuffle).  State and
+changelog survive restarts through the checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tminus.operators import ingest as I
@@ -22,19 +26,18 @@ from tminus.operators import state as S
 from tminus.streaming.sinks import BatchTables
 
 STATE_COLUMNS = ["deadline_id", "device_id", "seq", "op", "changed_at", "target_ts", "label"]
-STATE_SCHEMA = (
+CHANGE_SCHEMA = (
     "deadline_id long, device_id long, seq long, op string, changed_at timestamp, "
-    "target_ts timestamp, label string"
+    "target_ts timestamp, label string, version long"
 )
 
 
 def latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version: last command per key, deletes included."""
-    tables = BatchTables(spark, table_dir)
-    last = tables.last_batch()
-    if last is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return tables.read("versions", STATE_SCHEMA, batch=last)
+    """Last command per key (deletes included): each key's row from its newest change."""
+    changes = BatchTables(spark, table_dir).read("changes", CHANGE_SCHEMA)
+    payload = F.struct(*[c for c in STATE_COLUMNS if c != "deadline_id"])
+    newest = changes.groupBy("deadline_id").agg(F.max_by(payload, F.col("version")).alias("r"))
+    return newest.select("deadline_id", "r.*")
 
 
 def live_deadlines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,16 +58,17 @@ def start_maintain(
     commands = I.accepted(I.ingest_submissions(submissions, zone_ids, dedupe=False)).select(
         *STATE_COLUMNS
     )
+    last = S.last_commands(commands)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
         if tables.committed(batch_id):
             return
-        previous = latest_state(spark, table_dir)
-        merged = S.last_commands(previous.unionByName(batch.select(*STATE_COLUMNS)))
-        tables.write(batch_id, {"versions": merged.select(*STATE_COLUMNS)})
+        tables.write(batch_id, {"changes": batch.select(*STATE_COLUMNS, F.lit(batch_id).cast("long").alias("version"))})
 
-    writer = commands.writeStream.foreachBatch(merge_batch).option(
-        "checkpointLocation", checkpoint_dir
+    writer = (
+        last.writeStream.outputMode("update")
+        .foreachBatch(append_changes)
+        .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
