@@ -78,8 +78,9 @@ def test_stream_ingest_equals_batch(spark, small):
     assert_same(got, exp, ["seq"])
 
 
-def test_maintain_deadlines_equals_last_command_wins(spark, small):
-    got = rows(_run_twice(spark, streams.maintain_deadlines, small, ["submissions"]))
+@pytest.mark.parametrize("compact_every", [0, 1, 3])
+def test_maintain_deadlines_equals_last_command_wins(spark, small, compact_every):
+    got = rows(_run_twice(spark, streams.maintain_deadlines, small, ["submissions"], compact_every=compact_every))
     sub = pd.read_parquet(f"{small}/submissions.parquet")
     acc = brute.accepted(brute.ingest(sub, set(known_zone_ids(spark))))
     exp = [{k: r[k] for k in ["deadline_id", "device_id", "seq", "changed_at", "target_ts", "label"]}

@@ -74,12 +74,18 @@ def stream_ingest_submissions(
 
 
 def maintain_deadlines(
-    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep a durable deadlines table current from the command stream; return its live rows."""
     output, checkpoint = _dirs(spark, "maintain_deadlines", out_dir)
     source = stream_table(spark, root, "submissions", max_files_per_trigger)
-    D.start_maintain(source, known_zone_ids(spark), output, checkpoint).awaitTermination()
+    D.start_maintain(
+        source, known_zone_ids(spark), output, checkpoint, compact_every=compact_every
+    ).awaitTermination()
     return D.live_deadlines(spark, output)
 
 

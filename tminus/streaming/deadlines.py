@@ -10,9 +10,12 @@ are skipped) to a changelog tagged with the batch id.  The table is the
 newest changelog row per key, and the live deadlines are those whose last
 command is a save.
 
-Writing costs grow with the batch, not the table; reading folds the changelog
-with one ``groupBy`` (partial aggregation before the shuffle).  State and
-changelog survive restarts through the checkpoint.
+Writing costs grow with the batch, not the table.  Every ``compact_every``
+batches the folded table is written as a snapshot (committed like a batch,
+so a replay skips it); readers fold the newest snapshot with the changes
+after it, which the ``batch`` partition column prunes at listing time.
+Nothing is deleted.  State, changelog and snapshots survive restarts through
+the checkpoint and the commit markers.
 """
 
 from __future__ import annotations
@@ -32,14 +35,24 @@ CHANGE_SCHEMA = (
 )
 
 
-def latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Last command per key (deletes included): each key's row from its newest change."""
-    changes = BatchTables(spark, table_dir).read("changes", CHANGE_SCHEMA)
-    payload = F.struct(*[c for c in STATE_COLUMNS if c != "deadline_id"])
-    newest = changes.groupBy("deadline_id").agg(F.max_by(payload, F.col("version")).alias("r"))
+def _fold(rows: DataFrame) -> DataFrame:
+    payload = F.struct(*[c for c in STATE_COLUMNS if c != "deadline_id"], "version")
+    newest = rows.groupBy("deadline_id").agg(F.max_by(payload, F.col("version")).alias("r"))
     return newest.select("deadline_id", "r.*")
 
 
+def latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Last command per key (deletes included), with the version that set it."""
+    snapshots = BatchTables(spark, f"{table_dir}/snapshots")
+    snap = snapshots.last_batch()
+    changes = BatchTables(spark, table_dir)
+    if snap is None:
+        return _fold(changes.read("changes", CHANGE_SCHEMA))
+    base = snapshots.read("state", CHANGE_SCHEMA, batch=snap)
+    recent = changes.read("changes", CHANGE_SCHEMA, after=snap)
+    return _fold(base.unionByName(recent))
+
+
 def live_deadlines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current records: keys whose last command is a save."""
     return S.live_records(latest_state(spark, table_dir))
@@ -51,6 +64,7 @@ def start_maintain(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream that keeps ``table_dir`` equal to last-command-wins state."""
     spark = submissions.sparkSession
@@ -60,10 +74,14 @@ def start_maintain(
     )
     last = S.last_commands(commands)
 
+    snapshots = BatchTables(spark, f"{table_dir}/snapshots")
+
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
-            return
-        tables.write(batch_id, {"changes": batch.select(*STATE_COLUMNS, F.lit(batch_id).cast("long").alias("version"))})
+        version = F.lit(batch_id).cast("long").alias("version")
+        tables.write(batch_id, {"changes": batch.select(*STATE_COLUMNS, version)})
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            if not snapshots.committed(batch_id):
+                snapshots.write(batch_id, {"state": latest_state(spark, table_dir)})
 
     writer = (
         last.writeStream.outputMode("update")

@@ -70,8 +70,14 @@ class BatchTables:
         row = self.commits().agg(F.max("batch").alias("b")).first()
         return None if row is None or row["b"] is None else int(row["b"])
 
-    def read(self, name: str, schema: str | None = None, batch: int | None = None) -> DataFrame:
-        """Committed rows of table ``name`` (of one ``batch`` if given).
+    def read(
+        self,
+        name: str,
+        schema: str | None = None,
+        batch: int | None = None,
+        after: int | None = None,
+    ) -> DataFrame:
+        """Committed rows of table ``name`` (of one ``batch``, or of batches after ``after``).
 
         Partition columns ``batch`` and ``attempt`` are dropped.  A semi-join
         on the committed pairs filters attempts; the commit list has one row
@@ -81,6 +87,8 @@ class BatchTables:
         commits = self.commits()
         if batch is not None:
             commits = commits.where(F.col("batch") == batch)
+        if after is not None:
+            commits = commits.where(F.col("batch") > after)
         p = self._path(name)
         if not self._fs(p).exists(p):
             if schema is None:
@@ -88,5 +96,9 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         data = reader.parquet(f"{self.root}/{name}")
+        if batch is not None:
+            data = data.where(F.col("batch") == batch)
+        if after is not None:
+            data = data.where(F.col("batch") > after)
         kept = data.join(commits, ["batch", "attempt"], "left_semi")
         return kept.drop("batch", "attempt")
