@@ -1,9 +1,10 @@
 """Label cleaning and display, as the edit form and the widget do it.
 
 The form accepts at most 24 UTF-16 code units, then trims white space; the
-widget shows a fallback text for an empty label.  White space here is the
-Java/Kotlin notion (C0 separators plus Unicode Z categories), which is wider
-than Spark's ``trim``, so ``btrim`` strips an explicit set of characters.
+widget shows a fallback text for an empty label.  White space here means the
+C0 controls U+0009-000D and U+001C-001F plus the Unicode separator
+categories, wider than Spark's ``trim``, so ``btrim`` strips an explicit set
+of characters.
 """
 
 from pyspark.sql import Column
