@@ -57,14 +57,18 @@ def scan(
     * ``last_before`` ``(value, out)``: last non-NULL ``value`` strictly before it;
     * ``first_after`` ``(value, out)``: first non-NULL ``value`` strictly after it.
 
-    ``dedupe_on`` names columns that, with ``key``, identify a row; repeated
-    rows are dropped inside the same partitioning, without a shuffle of their own.
+    ``dedupe_on`` names columns that, with ``key``, identify a row whose
+    repeats are exact copies; they are dropped inside the same partitioning,
+    without a shuffle of their own.
     ``(ts, *order)`` should identify a row within a key.
     """
     width_us = int(bucket_seconds) * 1_000_000
     d = df.withColumn(_B, F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)))
     if dedupe_on is not None:
-        d = d.repartition(key, _B).dropDuplicates([key, _B, *dedupe_on])
+        # Repeated rows are exact copies: a whole-row distinct on the scan's
+        # own (key, bucket) partitioning drops them without a second shuffle
+        # and with a hash aggregate (no sort-based first() over the payload).
+        d = d.repartition(key, _B).distinct()
 
     asc = [F.col(ts).asc()] + [F.col(c).asc() for c in order]
     desc = [F.col(ts).desc()] + [F.col(c).desc() for c in order]
