@@ -48,7 +48,7 @@ def scan(
     last_upto: Sequence[tuple[str, str]] = (),
     last_before: Sequence[tuple[str, str]] = (),
     first_after: Sequence[tuple[str, str]] = (),
-    dedupe_on: Sequence[str] | None = None,
+    dedupe: bool = False,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add neighbour values to every row, looking along its key in ``(ts, *order)`` order.
@@ -57,14 +57,13 @@ def scan(
     * ``last_before`` ``(value, out)``: last non-NULL ``value`` strictly before it;
     * ``first_after`` ``(value, out)``: first non-NULL ``value`` strictly after it.
 
-    ``dedupe_on`` names columns that, with ``key``, identify a row whose
-    repeats are exact copies; they are dropped inside the same partitioning,
-    without a shuffle of their own.
+    With ``dedupe``, repeated rows (which must be exact copies) are dropped
+    inside the same partitioning, without a shuffle of their own.
     ``(ts, *order)`` should identify a row within a key.
     """
     width_us = int(bucket_seconds) * 1_000_000
     d = df.withColumn(_B, F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)))
-    if dedupe_on is not None:
+    if dedupe:
         # Repeated rows are exact copies: a whole-row distinct on the scan's
         # own (key, bucket) partitioning drops them without a second shuffle
         # and with a hash aggregate (no sort-based first() over the payload).

@@ -49,7 +49,7 @@ def with_successor(
         ["seq"],
         first_after=[("_me", "next")],
         last_before=[("_me", "prev")] if with_predecessor else (),
-        dedupe_on=["seq"] if dedupe else None,
+        dedupe=dedupe,
         bucket_seconds=bucket_seconds,
     ).drop("_me")
 
