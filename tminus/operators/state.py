@@ -52,8 +52,12 @@ def current_deadlines(accepted: DataFrame, as_of: Column | None = None) -> DataF
 
 
 def live_instances(instances: DataFrame) -> DataFrame:
-    """One row per placed widget (repeated listings are exact copies and collapse)."""
-    return instances.select("deadline_id", "device_id").distinct()
+    """One row per placed widget (repeated listings are exact copies and collapse).
+
+    Collapsing on the key alone leaves the widgets hash-partitioned by
+    ``deadline_id``, the partitioning the following joins on the key need.
+    """
+    return instances.select("deadline_id", "device_id").dropDuplicates(["deadline_id"])
 
 
 def attach_deadlines(widgets: DataFrame, deadlines: DataFrame) -> DataFrame:
