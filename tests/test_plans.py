@@ -43,3 +43,33 @@ def test_ordered_work_is_split_by_time_bucket(spark, name):
         assert "deadline_id" in key and "_scan_bucket" in second, (key, second)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     assert any("_scan_bucket" in e for e in exchanges)
+
+
+def scans(text: str) -> list[str]:
+    return re.findall(r"FileScan parquet [^\n]*", text)
+
+
+def test_request_filter_and_columns_reach_the_scan(spark):
+    # The completion-delay job needs only target_reached requests and four of
+    # the log's columns: both the predicate and the projection belong in the scan.
+    text = plan(jobs.alarm_delivery_delays(spark, data_dir("sf0.001")))
+    request_scans = [s for s in scans(text) if "action" in s]
+    assert request_scans
+    for s in request_scans:
+        assert "EqualTo(action,target_reached)" in s
+        assert "device_id" not in s and "received_at" not in s
+
+
+def test_orphan_check_reads_only_the_instance_key(spark):
+    text = plan(jobs.orphan_records(spark, data_dir("sf0.001")))
+    assert any("ReadSchema: struct<deadline_id:bigint>" in s for s in scans(text))
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from tminus.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 4)
+    assert spread(many).rdd.getNumPartitions() == cores * 4
+    assert "Exchange" not in plan(spread(many))
+    assert spread(spark.range(0, 10, numPartitions=1)).rdd.getNumPartitions() == cores
