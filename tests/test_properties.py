@@ -76,3 +76,26 @@ def test_as_of_lookup_matches_brute(spark, cmds, probes, width):
         at = BASE_US + probes[i][1] * 1_000_000
         exp.append(dict(probe=i, deadline_id=key, **brute.board_row(brute.record_at(keyed.get(key, []), at), at)))
     assert_same(got, exp, ["probe"])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cmds=st.lists(command, min_size=1, max_size=25), parts=st.integers(1, 4), width=st.sampled_from([1, 4, 3600]))
+def test_status_timeline_tiles_the_window(spark, cmds, parts, width):
+    # The window starts after some commands and ends before others, so stretches are clipped at both ends.
+    log = _log(cmds)
+    w0, w1 = BASE_US + 5 * 1_000_000, BASE_US + 45 * 1_000_000
+    df = _frame(spark, log, parts)
+    neighbours = TL.with_successor(df, dedupe=True, with_predecessor=True, bucket_seconds=width)
+    got = rows(TL.status_timeline(neighbours, _ts(w0), _ts(w1), bucket_seconds=width))
+    assert_same(got, brute.timeline(log, w0, w1), ["deadline_id", "start_at"])
+
+    per_key = {}
+    for r in got:
+        per_key.setdefault(r["deadline_id"], []).append(r)
+    assert set(per_key) == {c["deadline_id"] for c in log}
+    for intervals in per_key.values():
+        intervals.sort(key=lambda r: r["start_at"])
+        assert intervals[0]["start_at"] == w0 and intervals[-1]["end_at"] == w1
+        for a, b in zip(intervals, intervals[1:]):
+            assert a["end_at"] == b["start_at"]
+            assert (a["status"], a["seq"]) != (b["status"], b["seq"])
