@@ -99,3 +99,33 @@ def test_status_timeline_tiles_the_window(spark, cmds, parts, width):
         for a, b in zip(intervals, intervals[1:]):
             assert a["end_at"] == b["start_at"]
             assert (a["status"], a["seq"]) != (b["status"], b["seq"])
+
+
+def _cleaned_label(text):
+    if text is None:
+        return ""
+    units = text.encode("utf-16-be")[:48]
+    if len(units) == 48 and 0xD8 <= units[46] <= 0xDB:
+        units = units[:46]
+    from tminus.functions.labels import WHITESPACE
+
+    return units.decode("utf-16-be").strip(WHITESPACE)
+
+
+label_text = st.one_of(
+    st.none(),
+    st.text(st.characters(exclude_categories=["Cs"]), max_size=40),
+    st.text(st.sampled_from(["a", " ", "　", "\t", "\U0001F600", "é", " "]), max_size=30),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(labels=st.lists(label_text, min_size=1, max_size=40))
+def test_label_cleaning_matches_plain_python(spark, labels):
+    from pyspark.sql import functions as F
+
+    from tminus.functions.labels import clean_label
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(labels)], "i long, label string")
+    got = {r["i"]: r["c"] for r in df.select("i", clean_label(F.col("label")).alias("c")).collect()}
+    assert [got[i] for i in range(len(labels))] == [_cleaned_label(t) for t in labels]
