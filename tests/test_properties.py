@@ -129,3 +129,29 @@ def test_label_cleaning_matches_plain_python(spark, labels):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(labels)], "i long, label string")
     got = {r["i"]: r["c"] for r in df.select("i", clean_label(F.col("label")).alias("c")).collect()}
     assert [got[i] for i in range(len(labels))] == [_cleaned_label(t) for t in labels]
+
+
+def _texts(ms):
+    secs = ms // 1000
+    full = f"{secs // 3600}:{secs // 60 % 60:02d}:{secs % 60:02d}"
+    return full, (f"{secs // 60 % 60:02d}:{secs % 60:02d}" if ms < 3_600_000 else full)
+
+
+millis_left = st.one_of(
+    st.integers(1, 10**13),
+    st.integers(3_600_000 - 2_000, 3_600_000 + 2_000),
+    st.integers(0, 5).map(lambda k: k * 1000 + 999),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(millis_left, min_size=1, max_size=40))
+def test_duration_texts_match_plain_python(spark, values):
+    from pyspark.sql import functions as F
+
+    from tminus.functions.durations import compact_text, hms_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, ms long")
+    got = {r["i"]: (r["a"], r["b"]) for r in
+           df.select("i", hms_text(F.col("ms")).alias("a"), compact_text(F.col("ms")).alias("b")).collect()}
+    assert [got[i] for i in range(len(values))] == [_texts(v) for v in values]
