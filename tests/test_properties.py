@@ -1,6 +1,7 @@
 """Properties over random small command logs: order, partitioning and bucket width do not matter."""
 
-from datetime import datetime, timezone
+import functools
+from datetime import date, datetime, timedelta, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -155,3 +156,70 @@ def test_duration_texts_match_plain_python(spark, values):
     got = {r["i"]: (r["a"], r["b"]) for r in
            df.select("i", hms_text(F.col("ms")).alias("a"), compact_text(F.col("ms")).alias("b")).collect()}
     assert [got[i] for i in range(len(values))] == [_texts(v) for v in values]
+
+
+# Zones with daylight saving of one hour, half an hour (Lord Howe) and odd offsets (St John's, Chatham).
+DST_ZONES = ["America/New_York", "Europe/Berlin", "Europe/London", "Australia/Lord_Howe",
+             "Australia/Adelaide", "America/St_Johns", "Pacific/Chatham", "Asia/Kolkata"]
+
+
+def _wall_instant(year, month, day, hour, minute, zone):
+    """A repeated wall time takes the later instant and a skipped one moves forward: both are the later fold."""
+    from zoneinfo import ZoneInfo
+
+    try:
+        folds = [datetime(year, month, day, hour, minute, tzinfo=ZoneInfo(zone), fold=f).timestamp()
+                 for f in (0, 1)]
+    except ValueError:
+        return None, None
+    kind = "unique" if folds[0] == folds[1] else ("repeat" if folds[0] < folds[1] else "gap")
+    return int(max(folds)) * 1000, kind
+
+
+@functools.lru_cache(maxsize=None)
+def _transition_days(zone, year):
+    """Local dates on which the zone's UTC offset changes (judged at local noon)."""
+    from zoneinfo import ZoneInfo
+
+    tz, out = ZoneInfo(zone), []
+    day = date(year, 1, 1)
+    prev = datetime(year - 1, 12, 31, 12, tzinfo=tz).utcoffset()
+    while day.year == year:
+        cur = datetime(day.year, day.month, day.day, 12, tzinfo=tz).utcoffset()
+        if cur != prev:
+            out.append((day.month, day.day))
+        prev, day = cur, day + timedelta(days=1)
+    return tuple(out)
+
+
+@st.composite
+def near_transition(draw):
+    zone = draw(st.sampled_from([z for z in DST_ZONES if z != "Asia/Kolkata"]))
+    year = draw(st.integers(2015, 2030))
+    month, day = draw(st.sampled_from(_transition_days(zone, year)))
+    return year, month, day, draw(st.integers(0, 4)), draw(st.integers(0, 59)), zone
+
+
+plain_wall_time = st.tuples(
+    st.integers(2015, 2030),
+    st.sampled_from([3, 4, 9, 10, 11, 1, 2, 6]),
+    st.integers(1, 31),
+    st.one_of(st.integers(0, 3), st.integers(0, 23)),
+    st.one_of(st.sampled_from([0, 15, 30, 45, 59]), st.integers(0, 59)),
+    st.sampled_from(DST_ZONES),
+)
+wall_time = st.one_of(plain_wall_time, near_transition())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(walls=st.lists(wall_time, min_size=1, max_size=60))
+def test_wall_time_resolution_matches_zoneinfo(spark, walls):
+    from pyspark.sql import functions as F
+
+    from tminus.functions.localtime import known_zone_ids, resolve_wall_time
+
+    df = spark.createDataFrame([(i, *w) for i, w in enumerate(walls)],
+                               "i long, year int, month int, day int, hour int, minute int, zone string")
+    out = resolve_wall_time(df, known_zone_ids(spark)).select("i", F.unix_millis("target_ts").alias("ms"), "wall_kind")
+    got = {r["i"]: (r["ms"], r["wall_kind"]) for r in out.collect()}
+    assert [got[i] for i in range(len(walls))] == [_wall_instant(*w) for w in walls]
