@@ -223,3 +223,38 @@ def test_wall_time_resolution_matches_zoneinfo(spark, walls):
     out = resolve_wall_time(df, known_zone_ids(spark)).select("i", F.unix_millis("target_ts").alias("ms"), "wall_kind")
     got = {r["i"]: (r["ms"], r["wall_kind"]) for r in out.collect()}
     assert [got[i] for i in range(len(walls))] == [_wall_instant(*w) for w in walls]
+
+
+def _proposal(target_us, label, as_of_us, zone, days=7):
+    from zoneinfo import ZoneInfo
+
+    tz = ZoneInfo(zone)
+    if target_us is not None and target_us // 1000 > 0:
+        t = datetime.fromtimestamp(target_us / 1e6, tz=UTC_TZ).astimezone(tz)
+        return dict(year=t.year, month=t.month, day=t.day, hour=t.hour, minute=t.minute,
+                    label=label or "", is_default=False)
+    now = datetime.fromtimestamp(as_of_us / 1e6, tz=UTC_TZ).astimezone(tz)
+    d = now.date() + timedelta(days=days)
+    return dict(year=d.year, month=d.month, day=d.day, hour=now.hour, minute=now.minute,
+                label="", is_default=True)
+
+
+UTC_TZ = timezone.utc
+EPOCH_2015_US, EPOCH_2031_US = 1_420_070_400_000_000, 1_924_992_000_000_000
+stored_target = st.one_of(st.none(), st.sampled_from([0, -1_000, 999]),
+                          st.integers(EPOCH_2015_US, EPOCH_2031_US))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(targets=st.lists(st.tuples(stored_target, st.sampled_from([None, "", "Trip"])), min_size=1, max_size=30),
+       as_of=st.one_of(st.integers(EPOCH_2015_US, EPOCH_2031_US),
+                       near_transition().map(lambda w: _wall_instant(*w)[0] or 1_500_000_000_000).map(lambda ms: ms * 1000)),
+       zone=st.sampled_from(DST_ZONES))
+def test_form_prefill_matches_zoneinfo(spark, targets, as_of, zone):
+    from tminus.operators.board import propose_targets
+
+    data = [(i, _ts(t), label) for i, (t, label) in enumerate(targets)]
+    attached = spark.createDataFrame(data, "deadline_id long, target_ts timestamp, label string")
+    got = {r["deadline_id"]: {k: v for k, v in r.asDict().items() if k != "deadline_id"}
+           for r in propose_targets(attached, _ts(as_of), zone).collect()}
+    assert [got[i] for i in range(len(targets))] == [_proposal(t, label, as_of, zone) for t, label in targets]
