@@ -258,3 +258,27 @@ def test_form_prefill_matches_zoneinfo(spark, targets, as_of, zone):
     got = {r["deadline_id"]: {k: v for k, v in r.asDict().items() if k != "deadline_id"}
            for r in propose_targets(attached, _ts(as_of), zone).collect()}
     assert [got[i] for i in range(len(targets))] == [_proposal(t, label, as_of, zone) for t, label in targets]
+
+
+store_record = st.tuples(
+    st.integers(1, 10**6),  # device
+    st.integers(1, 999),  # widget number on the device
+    st.integers(1, 4_102_444_800_000),  # target, epoch ms
+    st.text(st.characters(exclude_categories=["Cs"]), max_size=24),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(records=st.lists(store_record, min_size=1, max_size=30, unique_by=lambda r: (r[0], r[1])))
+def test_store_export_then_decode_round_trips(spark, records):
+    from pyspark.sql import functions as F
+
+    from tminus.operators.store import decode_store_dump, export_store_entries
+
+    data = [(dev * 1000 + n, dev, _ts(ms * 1000), label) for dev, n, ms, label in records]
+    deadlines = spark.createDataFrame(data, "deadline_id long, device_id long, target_ts timestamp, label string")
+    dump = export_store_entries(deadlines).withColumn("dumped_at", F.lit(_ts(BASE_US)))
+    got = rows(decode_store_dump(dump).drop("dumped_at"))
+    exp = [dict(deadline_id=d, device_id=dev, target_ts=ms * 1000, label=label)
+           for (d, dev, _, label), (_, _, ms, _) in zip(data, records)]
+    assert_same(got, exp, ["deadline_id"])
