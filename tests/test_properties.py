@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import assert_same, rows
@@ -282,3 +283,15 @@ def test_store_export_then_decode_round_trips(spark, records):
     exp = [dict(deadline_id=d, device_id=dev, target_ts=ms * 1000, label=label)
            for (d, dev, _, label), (_, _, ms, _) in zip(data, records)]
     assert_same(got, exp, ["deadline_id"])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cmds=st.lists(command, min_size=1, max_size=25), parts=st.integers(1, 4), cut=st.integers(-1, 41))
+def test_last_command_wins_as_of(spark, cmds, parts, cut):
+    log = _log(cmds)
+    as_of = BASE_US + cut * 1_000_000
+    got = rows(S.current_deadlines(_frame(spark, log, parts), F.lit(_ts(as_of))))
+    seen = [c for c in log if c["changed_at"] <= as_of]
+    exp = [{k: r[k] for k in ["deadline_id", "device_id", "seq", "changed_at", "target_ts", "label"]}
+           for r in brute.current(seen).values()]
+    assert_same(got, exp, ["deadline_id"])
