@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ UNKNOWN_PENALTY = 10.0
 #: Words that a worker remembers, at most, before it starts anew.
 REMEMBERED_WORDS = 1 << 19
 #: Trie places looked at together for a node's children.
-SPAN = 4096
+SPAN = 1024
 
 
 @dataclass
@@ -46,6 +47,11 @@ class Model:
     spelled_at: np.ndarray
     alone: np.ndarray  # bytes that stand in no longer piece
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The encoder that all tasks of this process share."""
+        return Encoder(self)
+
 
 def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``base``, ``check`` and ``piece`` arrays: state s has a child for byte b at base[s] + b if check there is s."""
@@ -59,32 +65,36 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
                 children.append({})
             node = children[node][byte]
         ends[node] = number
-    size = 2 * len(children) + 2 * SPAN
+    size = 2 * len(children) + 4 * SPAN + 1024
     base, check, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
     free = np.ones(size, bool)
     free[0] = False
-    place, queue, low = {0: 0}, [0], 1
+    # Both marks only move on: nodes with several children are placed from ``front``, single ones fill holes from ``hole``.
+    place, queue, front, hole = {0: 0}, [0], 0, 256
     for node in queue:
         state = place[node]
         piece[state] = ends.get(node, -1)
         if not children[node]:
             continue
         codes = np.fromiter(children[node], np.int64)
-        while not free[low]:
-            low += 1
-        begin = max(low - int(codes.min()), 0)
-        fits = np.empty(0, np.int64)
-        while not len(fits):
-            if begin + SPAN + 512 > len(free):
-                base, check, piece = (np.append(a, np.full(len(free), v, np.int32)) for a, v in ((base, 0), (check, -1), (piece, -1)))
-                free = np.append(free, np.ones(len(free), bool))
-            fits = begin + np.flatnonzero(free[begin + codes[0] : begin + codes[0] + SPAN])
-            fits = fits[free[fits[:, None] + codes[None, :]].all(axis=1)]
-            begin += SPAN
-        base[state] = fits[0]
+        if len(codes) == 1:
+            while not free[hole]:
+                hole += 1
+            begin = hole - int(codes[0])
+        else:
+            while True:
+                if front + SPAN + 512 > len(free):
+                    base, check, piece = (np.append(a, np.full(len(free), v, np.int32)) for a, v in ((base, 0), (check, -1), (piece, -1)))
+                    free = np.append(free, np.ones(len(free), bool))
+                fits = front + np.flatnonzero(free[front + codes[0] : front + codes[0] + SPAN])
+                fits = fits[free[fits[:, None] + codes[None, :]].all(axis=1)]
+                if len(fits):
+                    begin = int(fits[0])
+                    break
+                front += SPAN
+        base[state] = begin
         for byte, child in children[node].items():
-            at = int(fits[0]) + byte
-            free[at], check[at], place[child] = False, state, at
+            free[begin + byte], check[begin + byte], place[child] = False, state, begin + byte
             queue.append(child)
     used = int(np.flatnonzero(~free)[-1]) + 257
     return base[:used], check[:used], piece[:used]
@@ -276,9 +286,6 @@ def decode(model: Model, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, n
     return np.delete(data, marks), ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoded(docs: DataFrame, model_file: str) -> tuple[Column, Column]:
     """Column functions over ``docs``: piece ids of its ``text``, and the text of its ``ids``.
 
@@ -289,9 +296,8 @@ def encoded(docs: DataFrame, model_file: str) -> tuple[Column, Column]:
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoders.get(shared.id) or _encoders.setdefault(shared.id, Encoder(shared.value))
         data, offsets = textbytes.flat(texts)
-        parts = [encoder(some, at) for _, _, some, at in textbytes.chunks(data, offsets)]
+        parts = [shared.value.encoder(some, at) for _, _, some, at in textbytes.chunks(data, offsets)]
         sizes = np.concatenate([np.diff(at) for _, at in parts]) if parts else np.empty(0, np.int64)
         ids = np.concatenate([i for i, _ in parts]) if parts else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids)
