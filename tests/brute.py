@@ -110,10 +110,9 @@ def ingest(sub: pd.DataFrame, zones) -> list[dict]:
             tgt, kind, earlier, wall = resolve(
                 r["year"], r["month"], r["day"], r["hour"], r["minute"], none(r["zone"]), zones
             )
-            label = clean_label(none(r["label"]))
         else:
             tgt = kind = earlier = wall = None
-            label = ""
+        label = "" if op == "delete" else clean_label(none(r["label"]))
         if did is None or did == 0:
             reason = "invalid_id"
         elif op not in ("save", "delete") or ca is None:
@@ -178,7 +177,7 @@ def compact(ms):
 
 
 def board_row(rec, at_us, short=False):
-    if rec is None or rec["target_ts"] // 1000 <= 0:
+    if rec is None or rec["target_ts"] is None:
         return dict(status="UNSET", display_label="TAP TO SET", target_ts=None, remaining_ms=None, display_text=None)
     t_ms, n_ms = rec["target_ts"] // 1000, at_us // 1000
     lab = shown(rec["label"])

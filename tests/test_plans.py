@@ -73,3 +73,16 @@ def test_spread_leaves_split_inputs_alone(spark):
     assert spread(many).rdd.getNumPartitions() == cores * 4
     assert "Exchange" not in plan(spread(many))
     assert spread(spark.range(0, 10, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("job", ["board_status_counts", "pending_alarms", "propose_targets", "orphan_records"])
+def test_only_commands_that_can_count_are_read(spark, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan(getattr(jobs, job)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    log = [s for s in scans(text) if "changed_at" in s]
+    assert log
+    for s in log:
+        assert "LessThanOrEqual(changed_at," in s and "In(op, [delete,save])" in s and "EqualTo(deadline_id,0)" in s

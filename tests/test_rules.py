@@ -207,3 +207,22 @@ def test_history_periodic(history):
     assert snaps.count() == 28
     ticks = {r["ms"] for r in snaps.select(F.unix_millis("tick_at").alias("ms")).collect()}
     assert ticks == {int(t.timestamp() * 1000) for t in (ts(9, 0), ts(9, 30), ts(10, 0), ts(10, 30))}
+
+
+def test_labels_zones_keys_and_old_targets(spark):
+    """Only deletes lose their label; zone ids are the database's; store keys match to the end; old targets are reached."""
+    from tminus.operators import board, store
+
+    form = "seq long, deadline_id long, device_id long, op string, changed_at timestamp, received_at timestamp, year int, month int, day int, hour int, minute int, zone string, label string"
+    at = datetime(2026, 3, 1)
+    ops = [("edit", "UTC"), (None, "UTC"), ("delete", "UTC"), ("save", "EST"), ("save", "ROC"), ("save", "SystemV/EST5")]
+    subs = spark.createDataFrame([(i, 1001, 1, op, at, at, 2026, 7, 1, 12, 0, zone, " text ") for i, (op, zone) in enumerate(ops)], form)
+    got = rows(I.ingest_submissions(subs, known_zone_ids(spark)).orderBy("seq"))
+    assert [r["label"] for r in got] == ["text", "text", "", "text", "text", "text"]
+    assert [r["reject_reason"] for r in got[3:]] == [None, None, "invalid_datetime"]
+    assert (got[3]["target_ts"] - got[4]["target_ts"]) // 3_600_000_000 == 13
+
+    keys = spark.createDataFrame([("label_7",), ("label_7\n",)], "k string")
+    assert keys.where(F.col("k").rlike(store.ENTRY_KEY)).count() == 1
+    old = spark.sql("select timestamp'1969-01-01' as t, 'x' as l, timestamp'2026-01-01' as n")
+    assert old.select(*board.board_columns(F.col("t"), F.col("l"), F.col("n"))).first().status == "REACHED"

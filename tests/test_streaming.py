@@ -117,3 +117,13 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     assert tables.write(1, {"x": df})
     assert tables.read("x").count() == 2
     assert tables.last_batch() == 1
+
+
+def test_streams_read_tables_stored_as_folders(spark, small):
+    """A table may be one file or a folder of part files, as any large table is."""
+    src = tempfile.mkdtemp(prefix="tminus-src-")
+    for name in ("submissions", "refreshes", "instances"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(2).write.parquet(f"{src}/{name}.parquet")
+    for job in (streams.stream_ingest_submissions, streams.maintain_deadlines, streams.stream_completions, streams.stream_refresh_snapshots):
+        found, expected = (sorted(map(str, job(spark, root, out_dir=tempfile.mkdtemp(prefix="tminus-out-")).collect())) for root in (src, small))
+        assert found and found == expected, job.__name__

@@ -20,40 +20,26 @@ apart, so one day after a repeat the later offset is in force.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAY_US = 86_400_000_000
 
 
-@lru_cache(maxsize=1)
-def _python_zone_ids() -> frozenset[str]:
-    import zoneinfo
-
-    return frozenset(zoneinfo.available_timezones())
+#: Database ids that the JVM does not list, and one it cannot resolve, with its equivalent.
+UNLISTED = ("EST", "MST", "HST", "ROC", "GMT+0", "GMT-0")
+EQUIVALENT = {"ROC": "Asia/Taipei"}
 
 
 def known_zone_ids(spark: SparkSession) -> list[str]:
-    """Zone ids Spark can resolve: the JVM's time-zone database (about 600 ids).
+    """Ids of the time-zone database (about 600).
 
     The list is a fixed catalogue, independent of the data, so it is safe to
-    inline into a plan as an ``IN`` set.  Without a JVM handle (a remote
-    session) the Python time-zone database stands in.
+    inline into a plan as an ``IN`` set.  It comes from the JVM, less the retired
+    ``SystemV`` ids, which the database no longer has.
     """
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        try:
-            jvm = spark.sparkContext._jvm
-        except Exception:
-            jvm = None
-    if jvm is not None:
-        try:
-            return sorted(str(z) for z in jvm.java.time.ZoneId.getAvailableZoneIds())
-        except Exception:
-            pass
-    return sorted(_python_zone_ids())
+    listed = {str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()}
+    return sorted({z for z in listed if not z.startswith("SystemV/")} | set(UNLISTED))
 
 
 def valid_zone(zone: Column, zone_ids: list[str]) -> Column:
@@ -90,13 +76,16 @@ def resolve_wall_time(
     zero = F.lit(0)
     cond = F.lit(True) if when is None else when
     zone_ok = cond & valid_zone(zone, zone_ids)
+    same_zone = zone
+    for name, other in EQUIVALENT.items():
+        same_zone = F.when(zone == name, F.lit(other)).otherwise(same_zone)
     # W: the wall time read as if it were UTC; E: Spark's instant (earlier one
     # of a repeat, shifted forward in a gap).
     step1 = df.select(
         "*",
         F.when(cond, F.try_make_timestamp_ntz(y, mo, d, h, mi, zero)).alias("wall_time"),
         F.unix_micros(F.try_make_timestamp(y, mo, d, h, mi, zero, F.lit("UTC"))).alias("_w_us"),
-        F.when(zone_ok, zone).alias("_zone"),
+        F.when(zone_ok, same_zone).alias("_zone"),
     )
     step2 = step1.select(
         "*",

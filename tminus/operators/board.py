@@ -42,7 +42,7 @@ def board_columns(
     """The five board columns for a record (``target_ts``, ``label``) at ``as_of``."""
     target_ms = epoch_ms(target_ts)
     now_ms = epoch_ms(as_of)
-    unset = target_ts.isNull() | (target_ms <= 0)
+    unset = target_ts.isNull()
     reached = target_ms <= now_ms
     left = target_ms - now_ms
     text = compact_text(left) if compact else hms_text(left)

@@ -50,7 +50,7 @@ COMMAND_COLUMNS = [
 
 
 def resolve_submissions(submissions: DataFrame, zone_ids: list[str]) -> DataFrame:
-    """Add ``target_ts`` (saves only) and the cleaned ``label``; drop the form fields.
+    """Add ``target_ts`` (saves only) and the cleaned ``label`` (empty for deletes); drop the form fields.
 
     Also adds ``wall_time``, ``wall_kind`` and ``earlier_ts`` describing how the
     wall time resolved, for audits of daylight-saving changes.
@@ -61,7 +61,7 @@ def resolve_submissions(submissions: DataFrame, zone_ids: list[str]) -> DataFram
     return resolved.select(
         *keep,
         "target_ts",
-        F.when(is_save, clean_label(F.col("label"))).otherwise(F.lit("")).alias("label"),
+        F.when(F.col("op") == DELETE, F.lit("")).otherwise(clean_label(F.col("label"))).alias("label"),
         "wall_time",
         "wall_kind",
         "earlier_ts",
@@ -135,6 +135,16 @@ def accepted(commands: DataFrame) -> DataFrame:
     return commands.where(F.col("reject_reason").isNull())
 
 
+def acceptable(submissions: DataFrame, until: Column | None = None) -> DataFrame:
+    """Raw commands that validation may accept, up to ``until``.
+
+    For jobs that use accepted commands only: these conditions reach the scan, while a
+    filter on validated commands comes after the whole log has been resolved.
+    """
+    kept = submissions.where(F.col("op").isin(SAVE, DELETE) & (F.col("deadline_id") != 0) & F.col("changed_at").isNotNull())
+    return kept if until is None else kept.where(F.col("changed_at") <= until)
+
+
 def quarantined(commands: DataFrame) -> DataFrame:
     """Commands that failed validation, with their reason."""
     return commands.where(F.col("reject_reason").isNotNull())

@@ -18,7 +18,7 @@ WIDGETS_PER_DEVICE = 1000  # deadline_id = device_id * 1000 + widget number (1-9
 
 # A store key of one widget: prefix, then the widget number 1-999 written
 # without sign or leading zero.
-ENTRY_KEY = r"^(target_millis|label)_([1-9][0-9]{0,2})$"
+ENTRY_KEY = r"^(target_millis|label)_([1-9][0-9]{0,2})\z"
 
 
 def latest_dumps(pref_dump: DataFrame) -> DataFrame:

@@ -41,11 +41,18 @@ def validated_commands(
     return I.ingest_submissions(subs, known_zone_ids(spark), dedupe=dedupe, keep_audit=keep_audit)
 
 
-def accepted_commands(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
-    return I.accepted(validated_commands(spark, root, dedupe=dedupe))
+def accepted_commands(
+    spark: SparkSession, root: str, dedupe: bool = True, until: str | None = None
+) -> DataFrame:
+    """Accepted commands, made up to ``until`` if given; the scan skips what cannot be among them."""
+    subs = I.acceptable(T.read_submissions(spark, root), instant(until) if until is not None else None)
+    subs = subs if dedupe else T.spread(subs)
+    return I.accepted(I.ingest_submissions(subs, known_zone_ids(spark), dedupe=dedupe))
 
 
-def staged_accepted(spark: SparkSession, root: str, job: str, dedupe: bool = False) -> DataFrame:
+def staged_accepted(
+    spark: SparkSession, root: str, job: str, dedupe: bool = False, until: str | None = None
+) -> DataFrame:
     """Accepted commands written once to the shared folder and read back.
 
     Jobs whose plans read the commands more than once (ordered scans read
@@ -54,13 +61,13 @@ def staged_accepted(spark: SparkSession, root: str, job: str, dedupe: bool = Fal
     read narrow Parquet columns, and the written table cuts the lineage, so
     a lost executor costs a re-read rather than a re-resolution of the log.
     """
-    acc = accepted_commands(spark, root, dedupe=dedupe)
+    acc = accepted_commands(spark, root, dedupe=dedupe, until=until)
     return T.write_table(acc, f"{T.new_output_dir(spark, job)}/accepted")
 
 
 def deadlines_at(spark: SparkSession, root: str, as_of: str | None) -> DataFrame:
     """Records in force at ``as_of`` (all commands when ``as_of`` is None)."""
-    acc = accepted_commands(spark, root, dedupe=False)
+    acc = accepted_commands(spark, root, dedupe=False, until=as_of)
     return S.current_deadlines(acc, instant(as_of) if as_of is not None else None)
 
 
@@ -235,15 +242,15 @@ def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) ->
 # ---------------------------------------------------------------- snapshots
 
 
-def _snapshots(spark: SparkSession, root: str, job: str) -> DataFrame:
+def _snapshots(spark: SparkSession, root: str, job: str, requests: DataFrame) -> DataFrame:
     widgets = S.live_instances(T.read_instances(spark, root))
     acc = staged_accepted(spark, root, job)
-    return R.refresh_snapshots(T.read_refreshes(spark, root), widgets, acc)
+    return R.refresh_snapshots(requests, widgets, acc)
 
 
 def refresh_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Answer every update request as the widgets stood at its time; written as a table."""
-    snaps = _snapshots(spark, root, "refresh_snapshots").select(
+    snaps = _snapshots(spark, root, "refresh_snapshots", T.read_refreshes(spark, root)).select(
         "request_id", "action", "deadline_id", "requested_at", *B.BOARD_COLUMNS
     )
     return T.write_table(snaps, f"{T.new_output_dir(spark, 'refresh_snapshots')}/snapshots")
@@ -251,7 +258,8 @@ def refresh_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def boot_rearm(spark: SparkSession, root: str) -> DataFrame:
     """Completion alarms re-armed by each phone restart."""
-    return R.boot_rearm(_snapshots(spark, root, "boot_rearm"))
+    boots = T.read_refreshes(spark, root).where(F.col("action") == R.BOOT)
+    return R.boot_rearm(_snapshots(spark, root, "boot_rearm", boots))
 
 
 def periodic_snapshots(
@@ -263,7 +271,7 @@ def periodic_snapshots(
 ) -> DataFrame:
     """Every live widget on a fixed time grid (the periodic safety-net update)."""
     widgets = S.live_instances(T.read_instances(spark, root))
-    acc = staged_accepted(spark, root, "periodic_snapshots")
+    acc = staged_accepted(spark, root, "periodic_snapshots", until=end)
     snaps = R.periodic_snapshots(widgets, acc, start, end, every_ms)
     return snaps.select("tick_at", "deadline_id", *B.BOARD_COLUMNS)
 

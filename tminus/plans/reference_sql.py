@@ -45,7 +45,7 @@ resolved AS (
              THEN CASE WHEN day <= day(last_day(make_date(year, month, 1)))
                        THEN make_timestamptz(year, month, day, hour, minute, 0.0, zone) END
         END AS target_ts,
-        CASE WHEN op = 'save' THEN trim(label_capped, {_WHITESPACE}) ELSE '' END AS label
+        CASE WHEN op = 'delete' THEN '' ELSE trim(label_capped, {_WHITESPACE}) END AS label
     FROM capped
 )
 SELECT seq, deadline_id, device_id, op, changed_at, received_at, target_ts, label,
@@ -101,7 +101,7 @@ def _board(target: str, label: str, at: str, compact: bool = False) -> str:
     """
     left = f"((epoch_us({target}) // 1000) - (epoch_us({at}) // 1000))"
     secs = f"({left} // 1000)"
-    unset = f"{target} IS NULL OR (epoch_us({target}) // 1000) <= 0"
+    unset = f"{target} IS NULL"
     short = (
         f"WHEN {left} < 3600000 THEN printf('%02d:%02d', ({secs} // 60) % 60, {secs} % 60)" if compact else ""
     )

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tminus.sources.schemas import SCHEMAS
 
 
-def _glob(name: str) -> str:
-    return f"{{{name}.parquet,{name}-*.parquet}}"
+def _paths(folder: str, name: str) -> str:
+    """Glob for the files or folders of table ``name``: ``<name>.parquet`` and every ``<name>-*.parquet``."""
+    return os.path.join(folder, f"{name}{{.parquet,-*.parquet}}")
 
 
 def batch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The files of table ``name`` in ``folder`` read as a batch (same naming as the stream)."""
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", _glob(name)).parquet(folder)
+    return spark.read.schema(SCHEMAS[name]).parquet(_paths(folder, name))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
@@ -31,14 +32,14 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
-    Files are picked by name (``<name>.parquet`` or ``<name>-*.parquet``), so
-    one folder can hold several tables.  A streaming source cannot infer a
+    Picked are ``<name>.parquet`` and ``<name>-*.parquet``, each a file or a folder
+    of files, so one folder can hold several tables.  A streaming source cannot infer a
     schema; the declared one is used.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", _glob(name))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(_paths(folder, name))
 
 
 HEARTBEAT_SCHEMA = "received_at timestamp"
