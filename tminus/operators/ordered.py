@@ -87,8 +87,8 @@ def scan(
 
     # One summary row per (key, bucket): the bucket's last / first value.  It
     # is taken over the same (key, bucket) partitioning as the windows above
-    # (a whole-partition window, then one row per partition), so the input is
-    # shuffled once and both branches read the same exchange.
+    # (a whole-partition window, then one row per partition). The two branches
+    # are planned separately, so the input is shuffled once for each.
     backward = list(last_upto) + list(last_before)
     whole = Window.partitionBy(key, _B)
     extremes = []
