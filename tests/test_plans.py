@@ -12,7 +12,7 @@ BATCH_JOBS = [
     "save_confirmations", "pending_alarms", "propose_targets", "orphan_records",
     "ambiguous_local_times", "completion_events", "save_outcomes", "status_timeline",
     "alarm_delivery_delays", "boot_rearm", "periodic_snapshots", "decode_store_dump",
-    "quarantine_by_device", "label_truncations",
+    "quarantine_by_device", "label_truncations", "deadline_slippage", "screen_audit",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -27,7 +27,7 @@ def test_batch_job_runs_no_python(spark, name):
     assert not [n for n in PYTHON_NODES if n in text]
 
 
-@pytest.mark.parametrize("name", ["completion_events", "status_timeline", "periodic_snapshots", "boot_rearm"])
+@pytest.mark.parametrize("name", ["completion_events", "status_timeline", "deadline_slippage", "boot_rearm"])
 def test_ordered_work_is_split_by_time_bucket(spark, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -45,6 +45,29 @@ def test_ordered_work_is_split_by_time_bucket(spark, name):
     assert any("_scan_bucket" in e for e in exchanges)
 
 
+def exchanged(spark, df) -> list[tuple[str, str]]:
+    """(keys, operator that feeds it) of every hash exchange in the plan."""
+    lines = plan(df).splitlines()
+    found = []
+    for line, below in zip(lines, lines[1:]):
+        if m := re.search(r"Exchange hashpartitioning\(([^)]*)\)", line):
+            found.append((m.group(1), below))
+    return found
+
+
+@pytest.mark.parametrize("name,whole", [("completion_events", 1), ("boot_rearm", 1), ("periodic_snapshots", 0)])
+def test_an_ordered_scan_shuffles_its_whole_input_once(spark, name, whole):
+    # Every other exchange on the buckets moves rows that were combined before it, or the
+    # values carried over bucket borders (named _c_...), one row per bucket.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = exchanged(spark, getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    buckets = [below for keys, below in found if "_scan_bucket" in keys or "_tick" in keys]
+    assert buckets and sum(not re.search("Aggregate|_c_", below) for below in buckets) == whole, buckets
+
+
 def scans(text: str) -> list[str]:
     return re.findall(r"FileScan parquet [^\n]*", text)
 

@@ -87,8 +87,7 @@ def test_status_timeline_tiles_the_window(spark, cmds, parts, width):
     log = _log(cmds)
     w0, w1 = BASE_US + 5 * 1_000_000, BASE_US + 45 * 1_000_000
     df = _frame(spark, log, parts)
-    neighbours = TL.with_successor(df, dedupe=True, with_predecessor=True, bucket_seconds=width)
-    got = rows(TL.status_timeline(neighbours, _ts(w0), _ts(w1), bucket_seconds=width))
+    got = rows(TL.status_timeline(df, _ts(w0), _ts(w1), bucket_seconds=width))
     assert_same(got, brute.timeline(log, w0, w1), ["deadline_id", "start_at"])
 
     per_key = {}

@@ -33,6 +33,8 @@ CASES = [
     ("ambiguous_local_times", SQL.AMBIGUOUS_LOCAL_TIMES, ["seq"]),
     ("quarantine_by_device", SQL.QUARANTINE_BY_DEVICE, ["device_id", "day", "reject_reason"]),
     ("label_truncations", SQL.LABEL_TRUNCATIONS, ["seq"]),
+    ("deadline_slippage", SQL.DEADLINE_SLIPPAGE, ["first_seq"]),
+    ("screen_audit", SQL.SCREEN_AUDIT, ["deadline_id"]),
 ]
 
 

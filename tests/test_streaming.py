@@ -1,9 +1,8 @@
 """Streaming jobs equal their batch definitions, whatever the split or restarts.
 
-The logs are cut into several deliveries at shared collector instants, as a
-collector hands them over; each micro-batch reads one file.  Half the
-deliveries are streamed, the job is stopped, the rest arrive, and the job is
-started again on the same checkpoint.
+The logs are dealt out over several deliveries in no order of time; each micro-batch
+reads one file.  Half the deliveries are streamed, the job is stopped, the rest
+arrive, and the job is started again on the same checkpoint.
 """
 
 import os
@@ -11,6 +10,7 @@ import shutil
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -25,27 +25,13 @@ PARTS = 4
 LATE_US = 3_600_000_000
 
 
-def _cuts(src_root: str, parts: int) -> list:
-    """Collector instants that cut every log into ``parts`` deliveries (quantiles of the command log)."""
-    rec = pq.read_table(f"{src_root}/submissions.parquet", columns=["received_at"]).column(0)
-    srt = pc.sort_indices(rec)
-    n = len(rec)
-    return [rec[srt[i * n // parts].as_py()] for i in range(1, parts)]
-
-
 def _split(src_root: str, dst: str, name: str, parts: int, upto: int | None = None, start: int = 0) -> None:
-    """Copy table ``name`` into ``dst`` as deliveries ``start..upto-1``, cut at shared collector instants."""
+    """Copy table ``name`` into ``dst`` as deliveries ``start..upto-1``, dealt out without regard to time."""
     table = pq.read_table(f"{src_root}/{name}.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("received_at", "ascending")]))
-    cuts = _cuts(src_root, parts)
+    turn = pa.array([i * 7919 % 1009 % parts for i in range(len(table))])
     for i in range(start, upto if upto is not None else parts):
-        keep = pc.invert(pc.is_null(table.column("received_at")))
-        if i > 0:
-            keep = pc.and_(keep, pc.greater_equal(table.column("received_at"), cuts[i - 1]))
-        if i < parts - 1:
-            keep = pc.and_(keep, pc.less(table.column("received_at"), cuts[i]))
         path = os.path.join(dst, f"{name}-{i:03d}.parquet")
-        pq.write_table(table.filter(keep), path)
+        pq.write_table(table.filter(pc.equal(turn, i)), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
@@ -59,14 +45,17 @@ def small():
     return data_dir("sf0.001")
 
 
-def _run_twice(spark, fn, small, tables, **kw):
+NOTHING_YET = {"complete_to": "2026-01-01 00:00:00"}  # before the first row of the logs
+
+
+def _run_twice(spark, fn, small, tables, first=None, **kw):
     """Stream the first half of the files, stop, add the rest, resume on the same checkpoint."""
     src = tempfile.mkdtemp(prefix="tminus-src-")
     out = tempfile.mkdtemp(prefix="tminus-out-")
     shutil.copy(f"{small}/instances.parquet", f"{src}/instances.parquet")
     for t in tables:
         _split(small, src, t, PARTS, upto=PARTS // 2)
-    fn(spark, src, out_dir=out, max_files_per_trigger=1, **kw).count()
+    fn(spark, src, out_dir=out, max_files_per_trigger=1, **kw, **(first or {})).count()
     for t in tables:
         _split(small, src, t, PARTS, start=PARTS // 2)
     return fn(spark, src, out_dir=out, max_files_per_trigger=1, **kw)
@@ -89,14 +78,14 @@ def test_maintain_deadlines_equals_last_command_wins(spark, small, compact_every
 
 
 def test_stream_completions_equal_batch_over_timely_rows(spark, small):
-    got = rows(_run_twice(spark, streams.stream_completions, small, ["submissions"]))
+    got = rows(_run_twice(spark, streams.stream_completions, small, ["submissions"], NOTHING_YET))
     sub = _on_time(pd.read_parquet(f"{small}/submissions.parquet"), "changed_at")
     acc = brute.accepted(brute.ingest(sub, set(known_zone_ids(spark))))
     assert_same(got, brute.completions(acc, brute.param_us(jobs.UNTIL)), ["seq"])
 
 
 def test_stream_refresh_snapshots_equal_batch_over_timely_rows(spark, small):
-    got = rows(_run_twice(spark, streams.stream_refresh_snapshots, small, ["submissions", "refreshes"]))
+    got = rows(_run_twice(spark, streams.stream_refresh_snapshots, small, ["submissions", "refreshes"], NOTHING_YET))
     sub = _on_time(pd.read_parquet(f"{small}/submissions.parquet"), "changed_at")
     ref = _on_time(pd.read_parquet(f"{small}/refreshes.parquet"), "requested_at")
     inst = pd.read_parquet(f"{small}/instances.parquet")
@@ -107,6 +96,60 @@ def test_stream_refresh_snapshots_equal_batch_over_timely_rows(spark, small):
     assert_same(got, exp, ["request_id", "deadline_id"])
 
 
+def _timely_accepted(spark, root):
+    sub = _on_time(pd.read_parquet(f"{root}/submissions.parquet"), "changed_at")
+    return brute.accepted(brute.ingest(sub, set(known_zone_ids(spark))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_marks_release_every_result_once(spark, folder):
+    """However the mark moves forward, the results are those of one pass, each appended once."""
+    root = data_dir(folder)
+    acc = _timely_accepted(spark, root)
+    ref = _on_time(pd.read_parquet(f"{root}/refreshes.parquet"), "requested_at")
+    inst = pd.read_parquet(f"{root}/instances.parquet")
+    start, keyed = brute.param_us(jobs.GRID_START), brute.by_key(acc)
+    ticks = [start + n * jobs.GRID_EVERY_MS * 1000 for n in range(48)]
+    grid = [dict(tick_at=t, deadline_id=k, **brute.board_row(brute.record_at(keyed.get(k, []), t), t))
+            for t in ticks for k in brute.widgets(inst)]
+    answers = [{c: v for c, v in r.items() if c != "device_id"} for r in brute.snapshots(acc, inst, ref)]
+    for job, expected, key in (
+        (streams.stream_completions, brute.completions(acc, brute.param_us(jobs.UNTIL)), ["seq"]),
+        (streams.stream_refresh_snapshots, answers, ["request_id", "deadline_id"]),
+        (streams.stream_periodic_snapshots, grid, ["tick_at", "deadline_id"]),
+    ):
+        out = tempfile.mkdtemp(prefix="tminus-out-")
+        job(spark, root, out_dir=out, complete_to="2026-04-01 10:00:00")
+        job(spark, root, out_dir=out, complete_to="2026-04-01 10:15:00")
+        job(spark, root, out_dir=out)
+        assert_same(rows(job(spark, root, out_dir=out)), expected, key)
+
+
+def test_completions_of_a_log_that_ends_early(spark, small):
+    """The clock is the caller's mark, not the newest row."""
+    src = tempfile.mkdtemp(prefix="tminus-src-")
+    sub = pq.read_table(f"{small}/submissions.parquet")
+    cut = pa.scalar(pd.Timestamp("2026-04-10"), pa.timestamp("us")).cast(sub.schema.field("received_at").type)
+    pq.write_table(sub.filter(pc.less(sub["received_at"], cut)), f"{src}/submissions.parquet")
+    got = rows(streams.stream_completions(spark, src))
+    assert_same(got, brute.completions(_timely_accepted(spark, src), brute.param_us(jobs.UNTIL)), ["seq"])
+
+
+def test_rows_behind_the_mark_are_kept_aside(spark, small):
+    from tminus.streaming.sinks import BatchTables
+
+    src, out = tempfile.mkdtemp(prefix="tminus-src-"), tempfile.mkdtemp(prefix="tminus-out-")
+    _split(small, src, "submissions", 2, upto=1)
+    before = rows(streams.stream_completions(spark, src, out_dir=out))
+    _split(small, src, "submissions", 2, start=1)
+    after = rows(streams.stream_completions(spark, src, out_dir=out))
+    assert_same(after, before, ["seq"])
+    late = {r["seq"] for r in BatchTables(spark, f"{out}/released").read("late_commands").collect()}
+    first = set(pq.read_table(f"{src}/submissions-000.parquet")["seq"].to_pylist())
+    until = brute.param_us(jobs.UNTIL)
+    assert late == {c["seq"] for c in _timely_accepted(spark, small) if c["changed_at"] <= until} - first
+
+
 def test_replayed_batch_is_skipped(spark, tmp_path):
     from tminus.streaming.sinks import BatchTables
 

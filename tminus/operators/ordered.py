@@ -62,7 +62,7 @@ def scan(
     ``(ts, *order)`` should identify a row within a key.
     """
     width_us = int(bucket_seconds) * 1_000_000
-    d = df.withColumn(_B, F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)))
+    d = bucketed = df.withColumn(_B, F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)))
     if dedupe:
         # Repeated rows are exact copies: a whole-row distinct on the scan's
         # own (key, bucket) partitioning drops them without a second shuffle
@@ -85,23 +85,18 @@ def scan(
         inner[out] = F.last(F.col(value), ignorenulls=True).over(after)
     d = d.select("*", *[c.alias(f"_in_{o}") for o, c in inner.items()])
 
-    # One summary row per (key, bucket): the bucket's last / first value.  It
-    # is taken over the same (key, bucket) partitioning as the windows above
-    # (a whole-partition window, then one row per partition). The two branches
-    # are planned separately, so the input is shuffled once for each.
+    # One summary row per (key, bucket): the bucket's last / first value.  It is combined
+    # before its shuffle, so only the windows above move the whole input.  Repeated rows
+    # cannot change a maximum and need no removal here.
     backward = list(last_upto) + list(last_before)
-    whole = Window.partitionBy(key, _B)
     extremes = []
     for value, out in backward:
         v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
-        extremes.append(F.max(v).over(whole).getField("_v").alias(f"_bl_{out}"))
+        extremes.append(F.max(v).getField("_v").alias(f"_bl_{out}"))
     for value, out in first_after:
         v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
-        extremes.append(F.min(v).over(whole).getField("_v").alias(f"_bf_{out}"))
-    per_bucket = d.select(key, _B, *extremes)
-    summary = per_bucket.groupBy(key, _B).agg(
-        *[F.first(c).alias(c) for c in per_bucket.columns if c not in (key, _B)]
-    )
+        extremes.append(F.min(v).getField("_v").alias(f"_bf_{out}"))
+    summary = bucketed.groupBy(key, _B).agg(*extremes)
 
     per_key = Window.partitionBy(key)
     prev_buckets = per_key.orderBy(F.col(_B).asc()).rowsBetween(Window.unboundedPreceding, -1)

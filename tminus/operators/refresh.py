@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import fire_at, instant, to_datetime
@@ -37,6 +37,11 @@ def distinct_requests(refreshes: DataFrame) -> DataFrame:
     return refreshes.where(F.col("action").isin(*UPDATE_ACTIONS)).select(*cols).distinct()
 
 
+def _phone_wide() -> Column:
+    """Whether a request covers every live widget of its phone."""
+    return (F.col("action") == BOOT) | F.col("deadline_id").isNull() | (F.col("deadline_id") == 0)
+
+
 def covered_widgets(requests: DataFrame, widgets: DataFrame) -> DataFrame:
     """One row per (request, widget it covers).
 
@@ -45,10 +50,9 @@ def covered_widgets(requests: DataFrame, widgets: DataFrame) -> DataFrame:
     live or not.  The phone-wide fan-out is an equi-join on ``device_id``;
     adaptive execution splits a hot phone's requests across tasks.
     """
-    wide = (F.col("action") == BOOT) | F.col("deadline_id").isNull() | (F.col("deadline_id") == 0)
-    targeted = requests.where(~wide)
+    targeted = requests.where(~_phone_wide())
     phone_wide = (
-        requests.where(wide)
+        requests.where(_phone_wide())
         .drop("deadline_id")
         .join(widgets.select("device_id", "deadline_id"), "device_id", "inner")
     )
@@ -140,31 +144,111 @@ def tick_count(start: datetime | str, end: datetime | str, every_ms: int) -> int
     return max(0, -(-span_us // every_us))
 
 
-def periodic_probes(
-    widgets: DataFrame, start: datetime | str, end: datetime | str, every_ms: int
-) -> DataFrame:
-    """Every widget at every tick of the grid, generated per widget row (no join)."""
-    n = tick_count(start, end, every_ms)
-    base = instant(start)
-    k = F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 0 else F.explode(F.array().cast("array<int>"))
-    ticks = widgets.select("deadline_id", k.alias("_k"))
-    return ticks.select(
-        F.timestamp_micros(F.unix_micros(base) + F.col("_k").cast("long") * F.lit(every_ms * 1000)).alias(
-            "tick_at"
-        ),
-        "deadline_id",
-    )
-
-
 def periodic_snapshots(
     widgets: DataFrame,
     accepted: DataFrame,
     start: datetime | str,
     end: datetime | str,
     every_ms: int = 1_800_000,
-    bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """Board rows for every live widget at every tick of a fixed grid."""
-    probes = periodic_probes(widgets, start, end, every_ms)
-    width = bucket_seconds or max(1, every_ms // 1000)
-    return evaluate_at(probes, "tick_at", accepted, bucket_seconds=width)
+    """Board rows for every live widget at every tick of a fixed grid.
+
+    Of the commands between two ticks only the last can be seen, so a key shrinks to at most
+    one record per tick, combined before the shuffle however many commands it has.  Each record
+    then fills the ticks up to the next one.  ``accepted`` may hold repeated commands.
+    """
+    n, every_us = tick_count(start, end, every_ms), every_ms * 1000
+    origin = F.unix_micros(instant(start))
+    # The first tick at or after each command; a widget without an earlier command is unset from tick 0.
+    since = F.greatest(F.unix_micros("changed_at") - origin + F.lit(every_us - 1), F.lit(0))
+    tick = F.floor(since / F.lit(every_us))
+    commands = accepted.select(
+        "deadline_id",
+        tick.alias("_tick"),
+        F.struct("changed_at", "seq").alias("_order"),
+        F.struct("op", "target_ts", "label").alias("_rec"),
+        F.lit(False).alias("_live"),
+    )
+    listed = widgets.select("deadline_id", F.lit(0).cast("long").alias("_tick"), F.lit(True).alias("_live"))
+    seen = (
+        commands.unionByName(listed, allowMissingColumns=True)
+        .where(F.col("_tick") < n)
+        .groupBy("deadline_id", "_tick")
+        .agg(F.max_by("_rec", "_order").alias("_rec"), F.max("_live").alias("_live"))
+    )
+    key = Window.partitionBy("deadline_id")
+    spans = seen.select(
+        "deadline_id",
+        "_rec",
+        "_tick",
+        F.max("_live").over(key).alias("_live"),
+        (F.coalesce(F.lead("_tick").over(key.orderBy("_tick")), F.lit(n)) - 1).alias("_last_tick"),
+    ).where("_live")
+    ticks = spans.select("deadline_id", "_rec", F.explode(F.sequence("_tick", "_last_tick")).alias("_tick"))
+    at = F.timestamp_micros(origin + F.col("_tick") * F.lit(every_us))
+    live = F.col("_rec.op") == SAVE
+    return ticks.select(at.alias("tick_at"), "deadline_id", "_rec", live.alias("_set")).select(
+        "tick_at",
+        "deadline_id",
+        *board_columns(
+            F.when(F.col("_set"), F.col("_rec.target_ts")), F.when(F.col("_set"), F.col("_rec.label")), F.col("tick_at")
+        ),
+    )
+
+
+def screen_audit(
+    widgets: DataFrame, successors: DataFrame, requests: DataFrame, as_of: datetime | str
+) -> DataFrame:
+    """Live widgets with the status last drawn and the status due at ``as_of``.
+
+    A widget is drawn by its saves and by update requests, not by a delete.  ``successors``
+    (see ``timeline.with_successor``) and ``requests`` reach up to ``as_of``.  After a key's last save
+    only deletes can follow, so that save and its next command tell the record in force
+    both when the widget was last drawn and at ``as_of``.
+    """
+    last_save = (
+        successors.where(F.col("op") == SAVE)
+        .groupBy("deadline_id")
+        .agg(
+            F.max_by(
+                F.struct("changed_at", "target_ts", F.col("next.changed_at").alias("removed_at")),
+                F.struct("changed_at", "seq"),
+            ).alias("_save")
+        )
+    )
+    known = requests.where(F.col("action").isin(*UPDATE_ACTIONS))
+    asked = known.where(~_phone_wide()).groupBy("deadline_id").agg(F.max("requested_at").alias("_asked_at"))
+    phone = known.where(_phone_wide()).groupBy("device_id").agg(F.max("requested_at").alias("_phone_asked_at"))
+    drawn = (
+        widgets.join(last_save, "deadline_id", "left")
+        .join(asked, "deadline_id", "left")
+        .join(phone, "device_id", "left")
+        .select(
+            "deadline_id",
+            "device_id",
+            F.greatest("_save.changed_at", "_asked_at", "_phone_asked_at").alias("drawn_at"),
+            F.col("_save.target_ts").alias("_target"),
+            F.col("_save.removed_at").alias("_removed"),
+        )
+    )
+    removed, target, drawn_at = F.col("_removed"), F.col("_target"), F.col("drawn_at")
+
+    def status(record_target: Column, at: Column) -> Column:
+        return board_columns(record_target, F.lit(""), at)[0]
+
+    shown_target = F.when(removed.isNull() | (removed > drawn_at), target)
+    rated = drawn.select(
+        "*",
+        F.when(drawn_at.isNotNull(), status(shown_target, drawn_at)).alias("shown_status"),
+        status(F.when(removed.isNull(), target), instant(as_of)).alias("due_status"),
+    ).withColumn("stale", F.coalesce(F.col("shown_status") != F.col("due_status"), F.lit(False)))
+    reached = F.when(F.col("shown_status") == COUNTING, target)
+    return rated.select(
+        "deadline_id",
+        "device_id",
+        "drawn_at",
+        "shown_status",
+        "due_status",
+        "stale",
+        F.when(F.col("stale"), F.least(removed, reached)).alias("stale_since"),
+    )

@@ -48,7 +48,7 @@ def current_deadlines(accepted: DataFrame, as_of: Column | None = None) -> DataF
 
     ``accepted`` holds validated commands (rejected ones already removed).
     """
-    return live_records(last_commands(accepted, as_of))
+    return live_records(last_commands(accepted.select(*RECORD_COLUMNS, "op"), as_of))
 
 
 def live_instances(instances: DataFrame) -> DataFrame:

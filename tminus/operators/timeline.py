@@ -9,7 +9,7 @@ bucketed ``scan`` so hot keys stay split across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +37,11 @@ def with_successor(
     with_predecessor: bool = False,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Accepted commands with ``next`` = struct(op, changed_at, seq) of the key's next command.
+    """Accepted commands with ``next`` = struct(op, changed_at, seq, target_ts) of the key's next command.
 
     With ``with_predecessor`` also ``prev``, the same for the previous command.
     """
-    cmds = accepted.withColumn("_me", F.struct("op", "changed_at", "seq"))
+    cmds = accepted.withColumn("_me", F.struct("op", "changed_at", "seq", "target_ts"))
     return scan(
         cmds,
         "deadline_id",
@@ -55,9 +55,15 @@ def with_successor(
 
 
 def save_outcomes(
-    successors: DataFrame, until: datetime | str | Column, grace_ms: int = GRACE_MS
+    successors: DataFrame,
+    until: datetime | str | Column,
+    grace_ms: int = GRACE_MS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """For every accepted save: completed, replaced, deleted or still pending, and when and by what."""
+    """For every accepted save: completed, replaced, deleted or still pending, and when and by what.
+
+    ``keep`` names further columns of ``successors`` to carry along.
+    """
     end = _when(until)
     fires = fire_at(F.col("target_ts"), grace_ms)
     nxt = F.col("next")
@@ -77,6 +83,7 @@ def save_outcomes(
         outcome.alias("outcome"),
         nxt.alias("_next"),
         "label",
+        *keep,
     )
     ended = F.col("outcome").isin(REPLACED, DELETED)
     return out.select(
@@ -91,6 +98,7 @@ def save_outcomes(
         F.when(ended, F.col("_next.seq")).alias("ended_by_seq"),
         "label",
         F.col("_next.changed_at").alias("next_changed_at"),
+        *keep,
     )
 
 
@@ -162,83 +170,95 @@ def alarm_delivery_delays(
     )
 
 
+def deadline_slippage(
+    outcomes: DataFrame, grace_ms: int = GRACE_MS, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """How often and how far each deadline moved before it was reached, deleted or left pending.
+
+    ``outcomes`` are ``save_outcomes`` that keep ``changed_at`` and ``prev`` (see
+    ``with_successor``).  A save that replaced another continues its run; any other save starts one.
+    Each save learns its run's start from an ordered scan, and runs are then one aggregation.
+    """
+    prev = F.col("prev")
+    continues = F.coalesce(
+        (prev.getField("op") == SAVE)
+        & (F.col("changed_at") <= fire_at(prev.getField("target_ts"), grace_ms)),
+        F.lit(False),
+    )
+    me = F.struct("seq", "changed_at", "target_ts", "outcome", "ended_at")
+    saves = outcomes.select(
+        "deadline_id",
+        "changed_at",
+        "seq",
+        me.alias("_save"),
+        F.when(~continues, F.struct("seq", "changed_at", "target_ts")).alias("_start"),
+        (continues & (F.col("target_ts") > prev.getField("target_ts"))).alias("_later"),
+    )
+    runs = scan(
+        saves, "deadline_id", "changed_at", ["seq"], last_upto=[("_start", "_first")], bucket_seconds=bucket_seconds
+    )
+    ended = runs.groupBy("deadline_id", "_first").agg(
+        F.count(F.lit(1)).alias("saves"),
+        F.count_if("_later").alias("postponements"),
+        F.max_by("_save", F.struct("changed_at", "seq")).alias("_last"),
+    )
+    return ended.select(
+        "deadline_id",
+        F.col("_first.seq").alias("first_seq"),
+        F.col("_last.seq").alias("last_seq"),
+        F.col("_first.changed_at").alias("started_at"),
+        "saves",
+        "postponements",
+        F.col("_first.target_ts").alias("first_target_ts"),
+        F.col("_last.target_ts").alias("last_target_ts"),
+        (epoch_ms(F.col("_last.target_ts")) - epoch_ms(F.col("_first.target_ts"))).alias("slip_ms"),
+        F.col("_last.outcome").alias("outcome"),
+        F.col("_last.ended_at").alias("ended_at"),
+    )
+
+
 def status_timeline(
-    neighbours: DataFrame,
+    accepted: DataFrame,
     start: datetime | str,
     end: datetime | str,
     bucket_seconds: int = BUCKET_SECONDS,
-    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Intervals ``[start_at, end_at)`` of constant status and record per key, tiling the window.
 
-    ``neighbours`` are accepted commands with ``prev`` and ``next`` (see
-    ``with_successor(..., with_predecessor=True)``).  Each command gives the
-    stretch until its successor: a save is ``COUNTING`` until its target and
-    ``REACHED`` after it; a delete is ``UNSET``; a key's first command also
-    gives the ``UNSET`` stretch before it.  Stretches are clipped to the
-    window and empty ones dropped; neighbouring ``UNSET`` stretches then merge
-    (gaps and islands, with two more bucketed scans).
-
-    Each scan reads its input twice (windows and bucket summary), so chained
-    scans repeat the work below them; ``stage(df, name)`` may materialise the
-    intermediate results (for example by writing them to shared storage).
+    Of a key's commands at one instant only the last can be seen.  A save is ``COUNTING``
+    until its target or the next command, and ``REACHED`` from the target until the next command.
+    ``UNSET`` lasts until the next save, so it starts only with a key's first command (then it
+    also covers the time before) or with a delete right after a save.  One ordered scan finds
+    the previous command, the next one and the next save; intervals are clipped to the window.
     """
-    stage = stage or (lambda df, _name: df)
     w0, w1 = instant(start), instant(end)
-    nxt_t = F.col("next.changed_at")
-    open_end = F.coalesce(nxt_t, w1)
-    target = F.col("target_ts")
-    is_save = F.col("op") == SAVE
-    piece_type = "struct<s:timestamp,e:timestamp,status:string,seq:bigint>"
-
-    def piece(s: Column, e: Column, status: str, seq: Column) -> Column:
-        return F.struct(s.alias("s"), e.alias("e"), F.lit(status).alias("status"), seq.alias("seq"))
-
-    none = F.lit(None).cast(piece_type)
-    leading = F.when(
-        F.col("prev").isNull(), piece(w0, F.col("changed_at"), UNSET, F.lit(None).cast("long"))
-    ).otherwise(none)
-    own = F.when(
-        is_save, piece(F.col("changed_at"), F.least(target, open_end), COUNTING, F.col("seq"))
-    ).otherwise(piece(F.col("changed_at"), open_end, UNSET, F.lit(None).cast("long")))
-    reached = F.when(is_save, piece(target, open_end, REACHED, F.col("seq"))).otherwise(none)
-    pieces = neighbours.select("deadline_id", F.explode(F.array(leading, own, reached)).alias("p"))
-    clipped = (
-        pieces.where(F.col("p").isNotNull())
-        .select(
-            "deadline_id",
-            F.greatest(F.col("p.s"), w0).alias("start_at"),
-            F.least(F.col("p.e"), w1).alias("end_at"),
-            F.col("p.status").alias("status"),
-            F.col("p.seq").alias("seq"),
-        )
-        .where(F.col("start_at") < F.col("end_at"))
-    )
-    # Islands: a stretch starts a new interval unless it and the previous one are both UNSET.
-    with_prev = scan(
-        stage(clipped, "stretches"),
-        "deadline_id",
-        "start_at",
-        last_before=[("status", "_prev_status")],
-        bucket_seconds=bucket_seconds,
+    seen = accepted.groupBy("deadline_id", "changed_at").agg(
+        F.max_by(F.struct("op", "target_ts", "seq"), "seq").alias("_cmd")
     )
-    starts = stage(
-        with_prev.where(
-            (F.col("status") != UNSET) | F.col("_prev_status").isNull() | (F.col("_prev_status") != UNSET)
-        ).drop("_prev_status"),
-        "interval_starts",
+    is_save = F.col("op") == SAVE
+    commands = seen.select("deadline_id", "changed_at", "_cmd.*").withColumn(
+        "_save_at", F.when(is_save, F.col("changed_at"))
     )
-    with_next = scan(
-        starts,
+    around = scan(
+        commands,
         "deadline_id",
-        "start_at",
-        first_after=[("start_at", "_next_start")],
+        "changed_at",
+        last_before=[("op", "_prev_op")],
+        first_after=[("changed_at", "_next_at"), ("_save_at", "_next_save_at")],
         bucket_seconds=bucket_seconds,
     )
-    return with_next.select(
-        "deadline_id",
-        "start_at",
-        F.coalesce(F.col("_next_start"), w1).alias("end_at"),
-        "status",
-        "seq",
-    )
+
+    def piece(s: Column, e: Column, status: str, seq: Column) -> Column:
+        clipped = [F.greatest(s, w0).alias("start_at"), F.least(e, w1).alias("end_at")]
+        return F.struct(*clipped, F.lit(status).alias("status"), seq.alias("seq"))
+
+    at, target, no_seq = F.col("changed_at"), F.col("target_ts"), F.lit(None).cast("long")
+    until = F.coalesce(F.col("_next_at"), w1)
+    until_save = F.coalesce(F.col("_next_save_at"), w1)
+    unset = F.when(
+        F.col("_prev_op").isNull(), piece(w0, F.when(is_save, at).otherwise(until_save), UNSET, no_seq)
+    ).when(~is_save & (F.col("_prev_op") == SAVE), piece(at, until_save, UNSET, no_seq))
+    counting = F.when(is_save, piece(at, F.least(target, until), COUNTING, F.col("seq")))
+    reached = F.when(is_save, piece(target, until, REACHED, F.col("seq")))
+    pieces = around.select("deadline_id", F.explode(F.array(unset, counting, reached)).alias("_piece"))
+    return pieces.select("deadline_id", "_piece.*").where(F.col("start_at") < F.col("end_at"))

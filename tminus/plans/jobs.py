@@ -77,16 +77,13 @@ def deadlines_at(spark: SparkSession, root: str, as_of: str | None) -> DataFrame
 def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Resolve, clean and validate the command log; write commands and quarantine.
 
-    Accepted commands go to ``commands/``, rejected ones with their reason to
-    ``quarantine/``.  Returns both, one row per distinct ``seq``.
+    Accepted commands go to ``table=commands/``, rejected ones with their reason to
+    ``table=quarantine/``, in one pass.  Returns both, one row per distinct ``seq``.
     """
+    table = F.when(F.col("reject_reason").isNull(), "commands").otherwise("quarantine")
+    cmds = validated_commands(spark, root).withColumn("table", table)
     out = T.new_output_dir(spark, "ingest_submissions")
-    cmds = validated_commands(spark, root)
-    # Validate once, keep the result: both outputs come from one pass.
-    staged = T.write_table(cmds, f"{out}/validated")
-    T.write_table(I.accepted(staged), f"{out}/commands")
-    T.write_table(I.quarantined(staged), f"{out}/quarantine")
-    return staged
+    return T.write_table(cmds, out, partition_by=["table"]).select(*I.COMMAND_COLUMNS)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -190,10 +187,10 @@ def ambiguous_local_times(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- timeline
 
 
-def _outcomes(spark: SparkSession, root: str, until: str, job: str) -> DataFrame:
+def _outcomes(spark: SparkSession, root: str, until: str, job: str, upto: str | None = None) -> DataFrame:
     # Copies of a command would pose as its own successor, so the log is
     # de-duplicated inside the scan's partitioning.
-    acc = staged_accepted(spark, root, job)
+    acc = staged_accepted(spark, root, job, until=upto)
     return TL.save_outcomes(TL.with_successor(acc, dedupe=True), until)
 
 
@@ -206,21 +203,24 @@ def save_outcomes(spark: SparkSession, root: str, until: str = UNTIL) -> DataFra
 
 def completion_events(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
     """Every deadline that came due before it was replaced or deleted, with its fire time."""
-    return TL.completion_events(_outcomes(spark, root, until, "completion_events"))
+    # A later command cannot cancel a signal that fired by then.
+    return TL.completion_events(_outcomes(spark, root, until, "completion_events", upto=until))
 
 
 def status_timeline(
     spark: SparkSession, root: str, start: str = LOG_START, end: str = UNTIL
 ) -> DataFrame:
     """Intervals of constant countdown status per key over ``[start, end)``."""
-    out = T.new_output_dir(spark, "status_timeline")
-    acc = staged_accepted(spark, root, "status_timeline")
+    return TL.status_timeline(staged_accepted(spark, root, "status_timeline"), start, end)
 
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        return T.write_table(df, f"{out}/{name}")
 
-    neighbours = stage(TL.with_successor(acc, dedupe=True, with_predecessor=True), "neighbours")
-    return TL.status_timeline(neighbours, start, end, stage=stage)
+def deadline_slippage(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
+    """How often and how far each deadline was moved before it was reached, deleted or left pending."""
+    acc = staged_accepted(spark, root, "deadline_slippage")
+    cmds = TL.with_successor(acc, with_predecessor=True)
+    outcomes = TL.save_outcomes(cmds, until, keep=["changed_at", "prev"])
+    staged = T.write_table(outcomes, f"{T.new_output_dir(spark, 'deadline_slippage')}/outcomes")
+    return TL.deadline_slippage(staged)
 
 
 def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
@@ -271,11 +271,19 @@ def periodic_snapshots(
 ) -> DataFrame:
     """Every live widget on a fixed time grid (the periodic safety-net update)."""
     widgets = S.live_instances(T.read_instances(spark, root))
-    acc = staged_accepted(spark, root, "periodic_snapshots", until=end)
+    acc = accepted_commands(spark, root, dedupe=False, until=end)
     snaps = R.periodic_snapshots(widgets, acc, start, end, every_ms)
     return snaps.select("tick_at", "deadline_id", *B.BOARD_COLUMNS)
 
 
+def screen_audit(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Live widgets whose screen, as last drawn, no longer shows the status due at ``as_of``."""
+    widgets = S.live_instances(T.read_instances(spark, root))
+    acc = staged_accepted(spark, root, "screen_audit", until=as_of)
+    requests = T.read_refreshes(spark, root).where(F.col("requested_at") <= instant(as_of))
+    return R.screen_audit(widgets, TL.with_successor(acc), requests, as_of)
+
+
 # ---------------------------------------------------------------- store
 
 

@@ -403,3 +403,63 @@ SELECT seq, deadline_id, typed_label, stored_label, label_capped <> typed_label
     stored_label <> label_capped AS stripped, substr(typed_label, length(label_capped) + 1) AS lost
 FROM l WHERE label_capped <> typed_label OR stored_label <> label_capped
 """
+
+DEADLINE_SLIPPAGE = f"""
+WITH s AS (
+    SELECT o.*, a.changed_at,
+        lag(outcome) OVER w AS before, lag(o.target_ts) OVER w AS target_before
+    FROM ({SAVE_OUTCOMES_ALL}) o JOIN ({_ACCEPTED}) a USING (seq)
+    WINDOW w AS (PARTITION BY o.deadline_id ORDER BY a.changed_at, seq)
+),
+r AS (
+    SELECT *, count(*) FILTER (before IS DISTINCT FROM 'replaced') OVER (
+        PARTITION BY deadline_id ORDER BY changed_at, seq) AS run FROM s
+)
+SELECT deadline_id, arg_min(seq, (changed_at, seq)) AS first_seq, arg_max(seq, (changed_at, seq)) AS last_seq,
+    min(changed_at) AS started_at, count(*) AS saves,
+    count(*) FILTER (before = 'replaced' AND target_ts > target_before) AS postponements,
+    arg_min(target_ts, (changed_at, seq)) AS first_target_ts, arg_max(target_ts, (changed_at, seq)) AS last_target_ts,
+    (epoch_us(arg_max(target_ts, (changed_at, seq))) - epoch_us(arg_min(target_ts, (changed_at, seq)))) // 1000
+        AS slip_ms,
+    arg_max(outcome, (changed_at, seq)) AS outcome, max(ended_at) FILTER (outcome <> 'replaced') AS ended_at
+FROM r GROUP BY deadline_id, run
+"""
+
+SCREEN_AUDIT = f"""
+WITH draws AS (
+    SELECT deadline_id, changed_at AS at FROM ({_ACCEPTED}) WHERE op = 'save'
+    UNION ALL SELECT deadline_id, requested_at FROM ({REFRESH_SNAPSHOTS})
+),
+d AS (
+    SELECT w.deadline_id, w.device_id, max(draws.at) AS drawn_at, TIMESTAMPTZ '2026-04-15 00:00:00+00' AS as_of
+    FROM ({_WIDGETS}) w
+    LEFT JOIN draws ON draws.deadline_id = w.deadline_id AND draws.at <= TIMESTAMPTZ '2026-04-15 00:00:00+00'
+    GROUP BY ALL
+),
+c AS ({_LAST_PER_INSTANT}),
+shown AS (
+    SELECT d.*, CASE WHEN c.op = 'save' THEN c.target_ts END AS target FROM d ASOF LEFT JOIN c
+    ON d.deadline_id = c.deadline_id AND d.drawn_at >= c.changed_at
+),
+due AS (
+    SELECT shown.*, CASE WHEN c.op = 'save' THEN c.target_ts END AS due_target FROM shown ASOF LEFT JOIN c
+    ON shown.deadline_id = c.deadline_id AND shown.as_of >= c.changed_at
+),
+rated AS (
+    SELECT deadline_id, device_id, drawn_at, as_of, target,
+        CASE WHEN drawn_at IS NULL THEN NULL WHEN target IS NULL THEN 'UNSET'
+             WHEN target <= drawn_at THEN 'REACHED' ELSE 'COUNTING' END AS shown_status,
+        CASE WHEN due_target IS NULL THEN 'UNSET' WHEN due_target <= as_of THEN 'REACHED' ELSE 'COUNTING' END
+            AS due_status
+    FROM due
+),
+removed AS (
+    SELECT rated.deadline_id, min(c.changed_at) AS removed_at FROM rated
+    JOIN c ON c.deadline_id = rated.deadline_id AND c.op = 'delete' AND c.changed_at > drawn_at AND c.changed_at <= as_of
+    GROUP BY ALL
+)
+SELECT deadline_id, device_id, drawn_at, shown_status, due_status, coalesce(shown_status <> due_status, false) AS stale,
+    CASE WHEN shown_status <> due_status
+         THEN least(removed_at, CASE WHEN shown_status = 'COUNTING' THEN target END) END AS stale_since
+FROM rated LEFT JOIN removed USING (deadline_id)
+"""

@@ -10,35 +10,27 @@ same ``out_dir``, a job resumes from its checkpoint and adds only new input.
 from __future__ import annotations
 
 import os
-import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import to_datetime
-from tminus.functions.labels import shown_label
 from tminus.functions.localtime import known_zone_ids
 from tminus.operators import ingest as I
 from tminus.operators import refresh as R
 from tminus.operators import state as S
-from tminus.operators.board import board_columns
-from tminus.plans.jobs import UNTIL
+from tminus.operators import timeline as TL
+from tminus.operators.board import BOARD_COLUMNS
+from tminus.plans.jobs import GRID_END, GRID_EVERY_MS, GRID_START, UNTIL
 from tminus.sources import tables as T
 from tminus.streaming import deadlines as D
 from tminus.streaming import ingest as SI
-from tminus.streaming import timers as TM
-from tminus.streaming.sources import (
-    batch_table,
-    heartbeat_stream,
-    make_dirs,
-    stream_table,
-    with_heartbeats,
-    write_heartbeat,
-)
+from tminus.streaming.release import StoredLog, release, store_stream
+from tminus.streaming.sinks import BatchTables
+from tminus.streaming.sources import stream_table
 
-LATENESS = "1 hour"  # rows that reach the collector later than this are ignored
-LATENESS_US = 3_600_000_000
-GRACE_US = 500_000
+LATENESS_US = 3_600_000_000  # rows that reach the collector later than this are ignored
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -52,12 +44,7 @@ def _micros(value: str) -> int:
 
 
 def on_time(df: DataFrame, event_col: str) -> DataFrame:
-    """Rows that reached the collector at most ``LATENESS`` after their event (early ones count).
-
-    The watermark is set on ``received_at`` after this filter: the log
-    arrives in collector order, so every row still to come has an event time
-    no earlier than the newest ``received_at`` minus ``LATENESS``.
-    """
+    """Rows that reached the collector at most an hour after their event (early ones count)."""
     lag = F.unix_micros("received_at") - F.unix_micros(event_col)
     return df.where(F.col(event_col).isNotNull() & (lag <= F.lit(LATENESS_US)))
 
@@ -89,20 +76,19 @@ def maintain_deadlines(
     return D.live_deadlines(spark, output)
 
 
-def _accepted_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None, beats: DataFrame | None = None
-) -> DataFrame:
+def _stored_commands(
+    spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None
+) -> StoredLog:
+    """Stream the timely accepted commands into a stored log under ``base``."""
+    log = StoredLog(BatchTables(spark, f"{base}/commands"), "commands", SI.COMMAND_SCHEMA, "changed_at", "seq")
+    zones = known_zone_ids(spark)
+
+    def validated(batch: DataFrame) -> DataFrame:
+        return I.accepted(I.ingest_submissions(T.spread(batch), zones, dedupe=False))
+
     source = stream_table(spark, root, "submissions", max_files_per_trigger)
-    if beats is None:
-        marked = source.withWatermark("received_at", LATENESS)
-    else:
-        marked = with_heartbeats(source, beats, LATENESS)
-    timely = on_time(marked, "changed_at")
-    if beats is None:
-        # The per-key timers shuffle on deadline_id anyway; doing it before
-        # validation spreads the wall-time resolution over the same tasks.
-        timely = timely.repartition("deadline_id")
-    return I.accepted(I.ingest_submissions(timely, known_zone_ids(spark), dedupe=False))
+    store_stream(I.acceptable(on_time(source, "changed_at")), log, f"{base}/checkpoint/commands", validated)
+    return log
 
 
 def stream_completions(
@@ -111,60 +97,23 @@ def stream_completions(
     until: str = UNTIL,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    complete_to: str | None = None,
 ) -> DataFrame:
-    """One timer per key from the command stream; each completion appended once."""
-    output, checkpoint = _dirs(spark, "stream_completions", out_dir)
-    accepted = _accepted_stream(spark, root, max_files_per_trigger)
-    fired = TM.completions_stream(accepted, _micros(until), GRACE_US).select(
-        "seq",
-        "deadline_id",
-        F.timestamp_micros("target_us").alias("target_ts"),
-        F.timestamp_micros("fire_us").alias("fire_at"),
-        shown_label(F.col("label")).alias("display_label"),
-    )
-    q = (
-        fired.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(fired.schema).parquet(output)
-
-
-def _stream_probes(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None, beats: DataFrame
-) -> DataFrame:
-    """Covered (request, widget) pairs from the request stream and the static widget listing."""
-    source = stream_table(spark, root, "refreshes", max_files_per_trigger)
-    timely = on_time(with_heartbeats(source, beats, LATENESS), "requested_at")
-    reqs = timely.where(F.col("action").isin(*R.UPDATE_ACTIONS))
-    widgets = S.live_instances(T.read_instances(spark, root)).select(
-        F.col("device_id").alias("_wide_device"), F.col("deadline_id").alias("_widget")
-    )
-    wide = (F.col("action") == R.BOOT) | F.col("deadline_id").isNull() | (F.col("deadline_id") == 0)
-    keyed = reqs.withColumn("_wide_device", F.when(wide, F.col("device_id")))
-    joined = keyed.join(widgets, "_wide_device", "left")
-    covered = joined.where(F.col("_wide_device").isNull() | F.col("_widget").isNotNull())
-    return covered.select(
-        "request_id",
-        "action",
-        "received_at",
-        F.when(F.col("_wide_device").isNotNull(), F.col("_widget"))
-        .otherwise(F.col("deadline_id"))
-        .alias("deadline_id"),
-        "requested_at",
-    )
-
-
-def collector_clock(spark: SparkSession, root: str) -> DataFrame:
-    """The collector's clock as the tables show it: the newest ``received_at`` of both logs."""
-    latest = [
-        batch_table(spark, root, name).agg(F.max("received_at").alias("received_at"))
-        for name in ("submissions", "refreshes")
-    ]
-    return latest[0].unionByName(latest[1]).agg(F.max("received_at").alias("received_at"))
+    """Every deadline that came due before it was replaced or deleted, appended once.
+
+    The input counts as complete up to ``complete_to`` (default: ``until``), and completions
+    up to there are released.  A run that does not have all of its input yet passes an earlier instant.
+    """
+    base = out_dir or T.new_output_dir(spark, "stream_completions")
+    log = _stored_commands(spark, root, base, max_files_per_trigger)
+
+    def completed(commands: DataFrame, after: int | None, upto: int) -> DataFrame:
+        outcomes = TL.save_outcomes(TL.with_successor(commands), F.timestamp_micros(F.lit(upto)))
+        fired = TL.completion_events(outcomes)
+        return fired if after is None else fired.where(F.unix_micros("fire_at") > after)
+
+    mark = min(_micros(complete_to or until), _micros(until))
+    return release(BatchTables(spark, f"{base}/released"), log, mark, completed)
 
 
 def stream_refresh_snapshots(
@@ -172,45 +121,57 @@ def stream_refresh_snapshots(
     root: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    complete_to: str | None = None,
 ) -> DataFrame:
     """Answer update requests from the request stream against the command stream.
 
-    After the input present at the start has been processed, the job writes a
-    collector heartbeat at the clock the tables have reached (their newest
-    ``received_at``) and runs once more, so requests held back by a log that
-    fell silent are answered.  The heartbeat takes the input as delivered up
-    to that clock: rows of either log that arrive later must be newer.
+    Both logs count as complete up to ``complete_to``, by default the newest request, and
+    requests up to there are answered, each once.
+    """
+    base = out_dir or T.new_output_dir(spark, "stream_refresh_snapshots")
+    log = _stored_commands(spark, root, base, max_files_per_trigger)
+    schema = "request_id long, device_id long, deadline_id long, action string, requested_at timestamp"
+    requests = StoredLog(BatchTables(spark, f"{base}/requests"), "requests", schema, "requested_at", "request_id")
+    source = on_time(stream_table(spark, root, "refreshes", max_files_per_trigger), "requested_at")
+    store_stream(source, requests, f"{base}/checkpoint/requests", R.distinct_requests)
+    widgets = S.live_instances(T.read_instances(spark, root))
+
+    def answered(commands: DataFrame, after: int | None, upto: int) -> DataFrame:
+        snaps = R.refresh_snapshots(requests.between(after, upto), widgets, commands)
+        return snaps.select("request_id", "action", "deadline_id", "requested_at", *BOARD_COLUMNS)
+
+    if complete_to is None:
+        stored = requests.tables.read(requests.name, schema)
+        mark = stored.agg(F.coalesce(F.unix_micros(F.max("requested_at")), F.lit(0))).first()[0]
+    else:
+        mark = _micros(complete_to)
+    return release(BatchTables(spark, f"{base}/released"), log, mark, answered, (requests,))
+
+
+def stream_periodic_snapshots(
+    spark: SparkSession,
+    root: str,
+    start: str = GRID_START,
+    end: str = GRID_END,
+    every_ms: int = GRID_EVERY_MS,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    complete_to: str | None = None,
+) -> DataFrame:
+    """Every live widget on a fixed time grid, each tick appended once when the input is complete up to it.
+
+    The input counts as complete up to ``complete_to`` (default: ``end``).
     """
-    output, checkpoint = _dirs(spark, "stream_refresh_snapshots", out_dir)
-    control = os.path.join(os.path.dirname(output), "heartbeats")
-    make_dirs(spark, control)
-    beats = heartbeat_stream(spark, control)
-    commands = _accepted_stream(spark, root, max_files_per_trigger, beats)
-    probes = _stream_probes(spark, root, max_files_per_trigger, beats)
-    raw = TM.snapshots_stream(commands, probes)
-    live = F.col("rec_op") == I.SAVE
-    at = F.timestamp_micros("requested_us")
-    snaps = raw.select(
-        "request_id",
-        "action",
-        "deadline_id",
-        at.alias("requested_at"),
-        *board_columns(
-            F.when(live, F.timestamp_micros("rec_target_us")), F.when(live, F.col("rec_label")), at
-        ),
-    )
-
-    def run() -> None:
-        q = (
-            snaps.writeStream.format("parquet")
-            .option("path", output)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-
-    run()
-    write_heartbeat(spark, control, collector_clock(spark, root), f"beat-{uuid.uuid4().hex}")
-    run()
-    return spark.read.schema(snaps.schema).parquet(output)
+    base = out_dir or T.new_output_dir(spark, "stream_periodic_snapshots")
+    log = _stored_commands(spark, root, base, max_files_per_trigger)
+    widgets = S.live_instances(T.read_instances(spark, root))
+    origin, every = to_datetime(start), timedelta(milliseconds=every_ms)
+
+    def ticks(commands: DataFrame, after: int | None, upto: int) -> DataFrame:
+        done = 0 if after is None else max(0, (after - _micros(start)) // (every_ms * 1000) + 1)
+        stop = min(_micros(end), upto + 1)
+        last = origin + timedelta(microseconds=stop - _micros(start))
+        snaps = R.periodic_snapshots(widgets, commands, origin + done * every, last, every_ms)
+        return snaps.select("tick_at", "deadline_id", *BOARD_COLUMNS)
+
+    return release(BatchTables(spark, f"{base}/released"), log, _micros(complete_to or end), ticks)

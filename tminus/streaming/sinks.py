@@ -76,8 +76,9 @@ class BatchTables:
         schema: str | None = None,
         batch: int | None = None,
         after: int | None = None,
+        upto: int | None = None,
     ) -> DataFrame:
-        """Committed rows of table ``name`` (of one ``batch``, or of batches after ``after``).
+        """Committed rows of table ``name`` (of one ``batch``, or of batches in ``(after, upto]``).
 
         Partition columns ``batch`` and ``attempt`` are dropped.  A semi-join
         on the committed pairs filters attempts; the commit list has one row
@@ -89,6 +90,8 @@ class BatchTables:
             commits = commits.where(F.col("batch") == batch)
         if after is not None:
             commits = commits.where(F.col("batch") > after)
+        if upto is not None:
+            commits = commits.where(F.col("batch") <= upto)
         p = self._path(name)
         if not self._fs(p).exists(p):
             if schema is None:
@@ -100,5 +103,7 @@ class BatchTables:
             data = data.where(F.col("batch") == batch)
         if after is not None:
             data = data.where(F.col("batch") > after)
+        if upto is not None:
+            data = data.where(F.col("batch") <= upto)
         kept = data.join(commits, ["batch", "attempt"], "left_semi")
         return kept.drop("batch", "attempt")

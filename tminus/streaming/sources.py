@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tminus.sources.schemas import SCHEMAS
 
@@ -15,18 +14,6 @@ def _paths(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}{{.parquet,-*.parquet}}")
 
 
-def batch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The files of table ``name`` in ``folder`` read as a batch (same naming as the stream)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_paths(folder, name))
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -40,41 +27,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_paths(folder, name))
-
-
-HEARTBEAT_SCHEMA = "received_at timestamp"
-_BEAT = "_heartbeat"
-_FENCE = "_fence"
-
-
-def heartbeat_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    """Collector heartbeats: rows carrying only the collector clock (``received_at``)."""
-    return spark.readStream.schema(HEARTBEAT_SCHEMA).option("recursiveFileLookup", "true").parquet(control_dir)
-
-
-def with_heartbeats(stream: DataFrame, beats: DataFrame, lateness: str) -> DataFrame:
-    """``stream`` with its watermark on ``received_at``, moved by heartbeats as well.
-
-    A stream that falls silent holds its watermark, and with it every other
-    stream of the query, where its last row left it.  A heartbeat says the
-    collector's clock has reached a time although this log had nothing new;
-    it moves the watermark and is dropped right after.
-    """
-    marked = stream.withColumn(_BEAT, F.lit(False))
-    beat_rows = beats.withColumn(_BEAT, F.lit(True))
-    both = marked.unionByName(beat_rows, allowMissingColumns=True)
-    watermarked = both.withWatermark("received_at", lateness)
-    # Catalyst pushes filters that do not mention the event-time column below
-    # the watermark, where later filters of the job (valid action, accepted
-    # command, ...) would remove the heartbeats before the watermark sees
-    # them.  Filters are never pushed through a nondeterministic projection,
-    # so one fences the watermark in; the fence column itself is unused.
-    fenced = watermarked.withColumn(_FENCE, F.rand(0))
-    return fenced.where(~F.col(_BEAT) & (F.col(_FENCE) >= 0)).drop(_BEAT, _FENCE)
-
-
-def write_heartbeat(spark: SparkSession, control_dir: str, clock: DataFrame, name: str) -> None:
-    """Append one heartbeat (``clock`` is a one-row frame with ``received_at``)."""
-    clock.select("received_at").coalesce(1).write.mode("errorifexists").parquet(
-        os.path.join(control_dir, name)
-    )
