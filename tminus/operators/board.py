@@ -3,7 +3,7 @@
 Given a key's record in force (target and label, or none) and an instant
 ``as_of``, the widget is in one of three states, tested in this order:
 
-* ``UNSET``: it shows "TAP TO SET";
+* ``UNSET``    - no record: it shows "TAP TO SET";
 * ``REACHED``  - the target is at or before ``as_of``: "EVENT REACHED";
 * ``COUNTING`` - otherwise, with the time left as ``H:MM:SS``.
 
