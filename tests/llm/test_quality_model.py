@@ -43,3 +43,10 @@ def test_odd_rows(spark):
 def test_features_are_finite(text):
     data = np.frombuffer(text.encode(), np.uint8)
     assert np.isfinite(qm.describe(data, np.array([0, len(data)]))).all()
+
+
+def test_repeated_rows_leave_the_model_as_it_is(spark):
+    docs = spark.createDataFrame([(i, ("fine words " if i % 2 else "|| !! ") * (1 + i % 5)) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    one, two = qm.learn(docs, labels), qm.learn(docs.union(docs), labels)
+    assert np.array_equal(one.weights, two.weights) and one.bias == two.bias

@@ -106,7 +106,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Classifie
     some = docs.where(~held_out(F.col("doc_id"))).select("doc_id").distinct().orderBy(order, "doc_id").limit(sample)
     chosen = good.withColumn("good", F.lit(1)).unionByName(some.withColumn("good", F.lit(0)))
     features = F.arrow_udf(_features, "array<float>")
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "doc_id", features("text").alias("x")).toArrow()
+    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "doc_id", features("text").alias("x"))
+    table = table.groupBy("good", "doc_id").agg(F.max("x").alias("x")).toArrow()  # one row, however often an id is repeated
     table = table.sort_by([("good", "ascending"), ("doc_id", "ascending")])
     x = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     is_good = table["good"].to_numpy() == 1
