@@ -90,3 +90,10 @@ def test_odd_rows(spark):
     got = pd_.find(docs, None).collect()
     assert [r.spans for r in sorted(got, key=lambda r: r.doc_id)][-1] == "email:2:7" and len(got) == len(texts)
     assert pd_.learn(docs.limit(0)) is None
+
+
+def test_training_reads_a_repeated_id_once(spark):
+    # A number made up for the test.
+    rows = [(1, "please call +1 234 555 6789 today"), (1, None), (1, "room 5")]
+    one, many = (pd_.learn(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows * 40))
+    assert all(np.array_equal(one[k], many[k]) for k in one)

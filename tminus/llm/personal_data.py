@@ -200,8 +200,9 @@ def learn(docs: DataFrame, sample: int = 600) -> tagger.Weights | None:
     Taken are the texts with a digit or an @ whose ids hash lowest; of a long text, what lies near those.
     """
     near = F.regexp_extract_all("text", F.lit(r"(?s)(.{0,60}[0-9@].{0,60})"), F.lit(1))
-    ids = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.join(F.broadcast(ids), "doc_id").select("doc_id", F.slice(near, 1, 8).alias("parts")).collect()
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text", F.xxhash64("text").alias("of"))
+    chosen = marked.select("doc_id", "of").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "of").limit(sample)
+    rows = marked.join(F.broadcast(chosen), ["doc_id", "of"]).select("doc_id", F.slice(near, 1, 8).alias("parts")).distinct().collect()
     parts = [p for r in sorted(rows, key=lambda r: (r.doc_id, r.parts)) for p in r.parts]
     x, y = training_windows(parts)
     return tagger.train(x, y, SYMBOLS, 1 + 2 * len(KINDS)) if y.any() else None
