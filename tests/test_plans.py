@@ -96,6 +96,8 @@ def test_spread_leaves_split_inputs_alone(spark):
     assert spread(many).rdd.getNumPartitions() == cores * 4
     assert "Exchange" not in plan(spread(many))
     assert spread(spark.range(0, 10, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert spread(many, least=cores * 5).rdd.getNumPartitions() == cores * 5
+    assert "Exchange" not in plan(spread(spark.range(0, 10, numPartitions=1), least=0))
 
 
 @pytest.mark.parametrize("job", ["board_status_counts", "pending_alarms", "propose_targets", "orphan_records"])

@@ -42,18 +42,20 @@ def read_pref_dump(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pref_dump")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+def spread(df: DataFrame, least: int | None = None) -> DataFrame:
+    """Spread rows over ``least`` tasks when the scan yields fewer splits than that.
 
     Parquet splits only at row-group boundaries, so a small table written as
     one row group is read by one task, and a CPU-heavy projection on it runs
-    on one core.  A large table has far more splits than cores and is left
-    as it is (no shuffle).  Only the split count is planned, nothing runs.
+    on one core.  A scan with ``least`` splits or more is left as it is (no
+    shuffle); 0 leaves every scan alone.  The default is one task per core of the
+    session.  Rows are the same either way.  Only the split count is planned, nothing runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if least is None:
+        least = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= least:
         return df
-    return df.repartition(cores)
+    return df.repartition(least)
 
 
 def shared_dir(spark: SparkSession) -> str:
