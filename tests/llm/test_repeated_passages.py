@@ -56,6 +56,17 @@ def test_odd_texts(spark, monkeypatch):
     assert len(got) == len(rows) and rp.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_text_that_repeats_itself_at_any_distance(spark):
+    rng = random.Random(5)
+    # Random lines of 30 to 43 letters, so that nothing is shared between texts.
+    lines = ["".join(chr(33 + rng.randrange(90)) for _ in range(n)) for n in range(30, 44)]
+    rows = list(enumerate(3 * line for line in lines))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: sum(s.end - s.first for s in r.removed) for r in rp.cut_repeats(docs, window=40, gram=8).collect()}
+    assert got == {d: v[1] for d, v in brute(rows, 40).items()}
+    assert all(got[d] == len(t.encode()) for d, t in rows)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.binary(min_size=1, max_size=80) | st.text("ab", min_size=1, max_size=80).map(str.encode))
 def test_suffix_array(text):

@@ -64,7 +64,7 @@ def stretches(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.
     # Places that are the smallest of some window: no window with them has a smaller one.
     wide = np.concatenate([np.zeros(reach - 1, np.uint64), least, np.zeros(reach - 1, np.uint64)])
     chosen = np.flatnonzero(sliding(np.maximum, wide, reach) == grams)
-    twice = grams[chosen[1:]][(grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < reach)]
+    twice = grams[chosen[1:]][(grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= reach)]
     return start, np.diff(np.append(start, len(least))), marks, 1 + np.isin(marks, twice)
 
 
