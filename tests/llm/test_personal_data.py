@@ -97,3 +97,13 @@ def test_training_reads_a_repeated_id_once(spark):
     rows = [(1, "please call +1 234 555 6789 today"), (1, None), (1, "room 5")]
     one, many = (pd_.learn(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows * 40))
     assert all(np.array_equal(one[k], many[k]) for k in one)
+
+
+def test_training_finds_rare_and_late_spans(spark):
+    # Numbers and addresses made up for the test.
+    plain = "".join(f"room {k} " + "and so on " * 15 for k in range(20))
+    rows = [(k, f"{k} {plain}") for k in range(60)] + [(60, plain + "call +1 234 555 6789 today")]
+    assert pd_.learn(spark.createDataFrame(rows, "doc_id long, text string"), sample=5) is not None
+    text = "a@b.example " * 50 + plain + "call +1 234 555 6789 today"
+    found = [s[0] for p in pd_.parts(text) for s in pd_.patterns(p)]
+    assert "phone" in found and "email" in found and len(pd_.parts(text)) <= pd_.PARTS

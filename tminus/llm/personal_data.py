@@ -12,8 +12,10 @@ middle, and spans are put together over the whole text.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 WINDOW, STEP, NEAR = 64, 32, 16
+#: Parts of a text that the tagger learns from, characters on either side, and the longest span shown to it.
+PARTS, AROUND, LONGEST = 8, 60, 256
 SYMBOLS = 98  # padding, 32 to 126, line breaks and the like, everything else
 
 Span = tuple[str, int, int]
@@ -194,17 +198,70 @@ def joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{begin}:{end}" for kind, begin, end in spans)
 
 
+def examples(text: str) -> list[Span]:
+    """The spans by pattern that can be shown to the tagger: all but overlong ones."""
+    return [s for s in patterns(text) if s[2] - s[1] <= LONGEST]
+
+
+def parts(text: str) -> list[str]:
+    """What the tagger is shown of a text: some of its spans, wherever they stand, and some other digits, with what is near.
+
+    The kinds take turns, so that a rare one is not crowded out.  No part cuts a span.
+    """
+    spans, turns, free = examples(text), dict.fromkeys(KINDS, 0), np.ones(len(text), bool)
+    order = []
+    for kind, begin, end in spans:
+        order.append((turns[kind], begin, end))
+        turns[kind] += 1
+        free[begin:end] = False
+    chosen = [(begin, end) for _, begin, end in sorted(order)[: PARTS - 2]]
+    others = [m.start() for m in MARK.finditer(text) if free[m.start()]]
+    chosen += [(at, at + 1) for at in others[:: len(others) // (PARTS - len(chosen)) + 1]]
+    out: list[list[int]] = []
+    for begin, end in sorted((max(b - AROUND, 0), e + AROUND) for b, e in chosen):
+        touched = [s for s in spans if s[1] < end and s[2] > begin]
+        begin, end = min([begin, *(s[1] for s in touched)]), max([end, *(s[2] for s in touched)])
+        if out and begin <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([begin, end])
+    return [text[begin:end] for begin, end in out]
+
+
+def _with_examples(sample: int):
+    """The lowest ``sample`` hashes of a task's texts that have examples; others are not searched once it has so many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[int] = []
+        for batch in batches:
+            hashes, texts = batch.column("of").to_numpy(), batch.column("text")
+            for k in np.argsort(hashes).tolist():
+                own = int(hashes[k])
+                if len(kept) == sample and own >= kept[-1]:
+                    break
+                at = bisect.bisect_left(kept, own)
+                if kept[at : at + 1] != [own] and examples(texts[k].as_py()):
+                    kept.insert(at, own)
+                    del kept[sample:]
+        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], names=["of"])
+
+    return run
+
+
 def learn(docs: DataFrame, sample: int = 600) -> tagger.Weights | None:
-    """Train the tagger on the patterns' spans in at most ``sample`` texts; None if they have none.
+    """Train the tagger on the patterns' spans in at most ``sample`` texts; None if no text has any.
 
-    Taken are the texts with a digit or an @ whose ids hash lowest; of a long text, what lies near those.
+    Taken are the texts with spans that hash lowest, each once; of a long text, some parts.
     """
-    near = F.regexp_extract_all("text", F.lit(r"(?s)(.{0,60}[0-9@].{0,60})"), F.lit(1))
-    marked = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text", F.xxhash64("text").alias("of"))
-    chosen = marked.select("doc_id", "of").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "of").limit(sample)
-    rows = marked.join(F.broadcast(chosen), ["doc_id", "of"]).select("doc_id", F.slice(near, 1, 8).alias("parts")).distinct().collect()
-    parts = [p for r in sorted(rows, key=lambda r: (r.doc_id, r.parts)) for p in r.parts]
-    x, y = training_windows(parts)
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("of"))
+    chosen = texts.mapInArrow(_with_examples(sample), "of long").distinct().orderBy("of").limit(sample)
+
+    @F.arrow_udf("array<string>")
+    def shown(texts: pa.Array) -> pa.Array:
+        return pa.array([parts(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    rows = texts.join(F.broadcast(chosen), "of").select("of", shown("text").alias("parts")).distinct().collect()
+    x, y = training_windows([p for r in sorted(rows) for p in r.parts])
     return tagger.train(x, y, SYMBOLS, 1 + 2 * len(KINDS)) if y.any() else None
 
 
