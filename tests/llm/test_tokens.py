@@ -36,6 +36,13 @@ def test_odd_texts(spark):
     check(spark, docs, rows, limit=10)
 
 
+def test_a_repeated_word_of_very_many_tokens(spark):
+    word = "1234567890" * 7_000
+    rows = [(0, f"{word} {word}"), (1, f"a {word}"), (2, "a a")]
+    check(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), rows, limit=66_000)
+    assert tokens.frequent_words(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)) == ["a"]
+
+
 def test_forgetting_changes_nothing(spark, monkeypatch):
     held = tokens.WordLengths(tokens.np.array([3, 1], "u8"), tokens.np.array([7, 9]))
     assert held.find(tokens.np.array([1, 2, 3], "u8")).tolist() == [9, -1, 7]

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tminus.llm import textbytes
 from tminus.llm.staging import documents
 
-#: Words in the shared table; each takes 10 bytes.
+#: Words in the shared table; each takes 12 bytes.
 FREQUENT_WORDS = 1 << 16
+#: Bytes of a word in the shared table, at most; longer ones are left to the workers.
+FREQUENT_BYTES = 256
 #: Words that a worker remembers, at most, before it starts anew.
 REMEMBERED_WORDS = 1 << 20
 
@@ -71,7 +73,7 @@ def encoded_lengths(file: bytes, texts: list[str]) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent words of all texts, by the most frequent ``limit`` of each task."""
+    """The most frequent words of up to ``FREQUENT_BYTES`` in all texts, by the most frequent ``limit`` of each task."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, samples = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, object)
@@ -79,6 +81,8 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
             data, offsets = textbytes.flat(batch.column(0))
             for _, _, some, at in textbytes.chunks(data, offsets):
                 starts, ends, _ = textbytes.words(some, at)
+                short = ends - starts <= FREQUENT_BYTES
+                starts, ends = starts[short], ends[short]
                 seen, first, n = np.unique(textbytes.span_hashes(some, starts, ends), return_index=True, return_counts=True)
                 many = n > 1
                 seen, first, n = seen[many], first[many], n[many]
@@ -111,7 +115,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
         file = held.read()
     common = frequent_words(docs)
     data, offsets = textbytes.flat(pa.array(common, pa.large_string()))
-    table = WordLengths(textbytes.span_hashes(data, offsets[:-1], offsets[1:]), encoded_lengths(file, common).astype(np.uint16))
+    table = WordLengths(textbytes.span_hashes(data, offsets[:-1], offsets[1:]), encoded_lengths(file, common).astype(np.int32))
     shared = docs.sparkSession.sparkContext.broadcast((file, table))
 
     @F.arrow_udf("long")
