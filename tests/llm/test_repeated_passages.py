@@ -76,3 +76,25 @@ def test_suffix_array(text):
     for a, b in zip(order, order[1:]):
         x, y = text[a:], text[b:]
         assert before[b] == a and shared[b] == next((k for k, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
+
+
+def test_long_texts_that_nearly_repeat():
+    # Blocks of 40 periods that differ in their last bytes: what they share is longer than two windows.
+    rng = random.Random(7)
+    base = bytes(rng.randrange(97, 100) for _ in range(50)) * 40
+    pieces = [base + bytes([100 + k]) + base[: 300 * k] + bytes([110 + k]) for k in range(6)]
+    found, offsets = rp.repeated_windows(pieces, np.zeros(6, bool), 400)
+    counts = Counter(p[k : k + 400] for p in pieces for k in range(len(p) - 399))
+    expected = [len(p) >= k + 400 and counts[p[k : k + 400]] > 1 for p in pieces for k in range(len(p))]
+    assert found.tolist() == expected
+
+
+def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(chr(33 + rng.randrange(90)) for _ in range(n))
+    a, b, c, shared = word(90), word(90), word(90), word(50)
+    rows = [(1, a), (1, b + shared), (1, shared + c), (None, c), (None, a + "-"), (None, None), (2, b[:30]), (2, b[:30])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.text or "", r.rest.decode()) for r in rp.cut_repeats(docs, window=40, gram=8).collect())
+    expected = brute(list(enumerate(t for _, t in rows)), 40)
+    assert [(t, hashlib.sha256(r.encode()).hexdigest()) for t, r in got] == sorted((t or "", expected[k][3]) for k, (_, t) in enumerate(rows))

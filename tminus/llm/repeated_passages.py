@@ -73,20 +73,20 @@ def _marks(window: int, gram: int):
         for batch in batches:
             data, offsets = textbytes.flat(batch.column("text"))
             long = np.flatnonzero(np.diff(offsets) >= window)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = [stretches(data[offsets[k] : offsets[k + 1]], window, gram) for k in long.tolist()]
             if found:
                 start, size, marks, weight = (np.concatenate(x) for x in zip(*found))
-                owner = np.repeat(ids[long], [len(f[0]) for f in found])
+                owner = np.repeat(long, [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner, pa.int64()), pa.array(start, pa.int32()), pa.array(size, pa.int32()), pa.array(marks.view(np.int64)), pa.array(weight, pa.int32())],
-                    names=["doc_id", "start", "size", "mark", "weight"],
+                    [batch.column("doc").take(pa.array(owner)), pa.array(start, pa.int32()), pa.array(size, pa.int32()), pa.array(marks.view(np.int64)), pa.array(weight, pa.int32())],
+                    names=["doc", "start", "size", "mark", "weight"],
                 )
 
     return run
 
 
-STRINGS = "doc_id long, start int, mark long, string binary, times int, piece binary"
+DOC = "doc struct<id: long, text: long>"
+STRINGS = f"{DOC}, start int, mark long, string binary, times int, piece binary"
 
 
 def _cut(window: int):
@@ -95,27 +95,27 @@ def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[bytes, list] = {}
-            ids, starts, marks, strings = [], [], [], []
+            rows, starts, marks, strings = [], [], [], []
             texts = batch.column("text")
-            for k, (doc_id, spans) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist())):
+            for k, spans in enumerate(batch.column("spans").to_pylist()):
                 text = texts[k].as_buffer()
                 for span in spans:
                     piece = bytes(text[span["start"] : span["start"] + span["size"] + window - 1])
                     name = hashlib.blake2b(piece, digest_size=16).digest()
-                    ids.append(doc_id), starts.append(span["start"]), marks.append(span["mark"]), strings.append(name)
+                    rows.append(k), starts.append(span["start"]), marks.append(span["mark"]), strings.append(name)
                     if name in seen:
                         seen[name][1] += 1
                     else:
                         seen[name] = [span["mark"], 1, piece]
-            n, m = len(ids), len(seen)
+            n, m = len(rows), len(seen)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids + [None] * m, pa.int64()), pa.array(starts + [None] * m, pa.int32()),
+                    batch.column("doc").take(pa.array(rows + [None] * m, pa.int64())), pa.array(starts + [None] * m, pa.int32()),
                     pa.array(marks + [v[0] for v in seen.values()], pa.int64()), pa.array(strings + list(seen), pa.binary()),
                     pa.array([None] * n + [v[1] for v in seen.values()], pa.int32()),
                     pa.array([None] * n + [v[2] for v in seen.values()], pa.binary()),
                 ],
-                names=["doc_id", "start", "mark", "string", "times", "piece"],
+                names=["doc", "start", "mark", "string", "times", "piece"],
             )
 
     return run
@@ -149,7 +149,7 @@ def repeated_windows(pieces: list[bytes], often: np.ndarray, window: int) -> tup
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
     # A zero byte ends each piece, and every byte is raised by one, as no text has the byte 255.
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8) + np.uint8(1)
-    order = suffix_array(text, depth=2 * window)
+    order = suffix_array(text)
     shared, before = common_prefixes(text, order)
     long = np.flatnonzero(shared >= window)
     found = np.zeros(len(text), bool)
@@ -173,25 +173,31 @@ def _clean(texts: pa.Array, spans: pa.Array, window: int) -> Iterator[tuple[byte
         yield b"".join(held[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``text`` and ``doc``, which tells apart rows that share an id, or have none, by their texts."""
+    doc = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))
+    return docs.select(doc.alias("doc"), "doc_id", "text")
+
+
 def repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """``doc_id`` and ``repeated``: ranges of starts of windows in its text that also start elsewhere.
+    """``doc`` and ``repeated``: ranges of starts of windows in its text that also start elsewhere.
 
-    Only documents that have some are returned.  Ids must be unique.
+    ``docs`` has ``doc`` and ``text`` as :func:`_identified` gives them.  Only documents that have some are returned.
     """
-    docs = docs.where(F.octet_length("text") >= window).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = docs.mapInArrow(_marks(window, gram), "doc_id long, start int, size int, mark long, weight int")
+    docs = docs.where(F.octet_length("text") >= window).select("doc", "text")
+    marks = docs.mapInArrow(_marks(window, gram), f"{DOC}, start int, size int, mark long, weight int")
     marks = staged(marks, "repeated-passages")
     common = marks.groupBy("mark").agg(F.sum("weight").alias("n")).where("n > 1").select("mark")
-    spans = marks.join(common, "mark").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "mark")).alias("spans"))
-    strings = staged(docs.join(spans, "doc_id").mapInArrow(_cut(window), STRINGS), "repeated-passages")
+    spans = marks.join(common, "mark").groupBy("doc").agg(F.collect_list(F.struct("start", "size", "mark")).alias("spans"))
+    strings = staged(docs.join(spans, "doc").mapInArrow(_cut(window), STRINGS), "repeated-passages")
 
     pieces = strings.where("piece is not null").select("mark", "string", "times", "piece")
     total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("mark"), F.lit(1 + total // SHARD_BYTES))
     found = pieces.groupBy(shard.alias("shard")).applyInArrow(_repeated(window), "string binary, first int, last int")
-    places = strings.where("piece is null").select("doc_id", "start", "string").join(found, "string")
+    places = strings.where("piece is null").select("doc", "start", "string").join(found, "string")
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
-    return places.groupBy("doc_id").agg(F.collect_list(span).alias("repeated"))
+    return places.groupBy("doc").agg(F.collect_list(span).alias("repeated"))
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -199,7 +205,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Data
 
     Texts are UTF-8 bytes and null counts as empty.  Every byte under a repeated window goes, the first
     occurrence included; a cut may fall inside a character, so ``rest`` is binary.  ``removed`` has the
-    spans taken out.  Ids must be unique; a row without one is left whole.
+    spans taken out.  Each row is a document of its own, also where ids are null or repeated: a row that is
+    there twice has all of its windows repeated.
     """
 
     @F.arrow_udf("struct<rest: binary, removed: array<struct<first: long, end: long>>>")
@@ -209,7 +216,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Data
         removed = [[{"first": a, "end": b} for a, b in spans] for spans in removed]
         return pa.StructArray.from_arrays([pa.array(rest, pa.binary()), pa.array(removed, kind)], names=["rest", "removed"])
 
-    rows = docs.select("doc_id", "text").join(repeats(docs, window, gram), "doc_id", "left")
+    rows = _identified(docs)
+    rows = rows.join(repeats(rows, window, gram), "doc", "left")
     return rows.select("doc_id", "text", clean("text", "repeated").alias("c")).select("doc_id", "text", "c.*")
 
 

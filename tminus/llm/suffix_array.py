@@ -64,11 +64,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, kinds: int
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Starts of the suffixes of ``text`` (bytes) in sorted order.
-
-    With a ``depth``, suffixes that agree in so many bytes may stand in any order.
-    """
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Starts of the suffixes of ``text`` (bytes) in sorted order."""
     n = len(text)
     if n < 2:
         return np.arange(n, dtype=np.int32)
@@ -86,7 +83,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         place[lms] = np.arange(len(lms))
         names = np.empty(len(lms), np.int64)
         names[place[sorted_lms]] = np.cumsum(_starts_new(text, sorted_lms, np.append(lms[1:], n)[place[sorted_lms]]))
-        order = _induce(text, smaller, lms[_sort_names(names, depth)], 257)
+        order = _induce(text, smaller, lms[_sort_names(names)], 257)
     return order
 
 
@@ -105,13 +102,12 @@ def _starts_new(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return new
 
 
-def _sort_names(names: np.ndarray, depth: int | None) -> np.ndarray:
+def _sort_names(names: np.ndarray) -> np.ndarray:
     """Order of the suffixes of a string of names: pairs of names get new names, recursively."""
     step, n = 1, len(names)
     while True:
         ranks, counts = np.unique(names, return_inverse=True, return_counts=True)[1:]
-        # A name stands for two bytes at least, so ``step`` names settle twice as many.
-        if counts.max() == 1 or step >= n or (depth and 2 * step >= depth):
+        if counts.max() == 1 or step >= n:
             return np.argsort(ranks, kind="stable")
         after = np.zeros(n, np.int64)
         after[:-step] = ranks[step:] + 1
