@@ -96,7 +96,7 @@ _FOLDED = _VALUES[_FOLD]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power(kind: str, n: int) -> np.ndarray:
+def powers(kind: str, n: int) -> np.ndarray:
     """The first ``n`` powers of the multiplier (up) or of its inverse (down)."""
     held = _powers[kind]
     if len(held) < n:
@@ -111,8 +111,8 @@ def _power(kind: str, n: int) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, folded: bool = False) -> np.ndarray:
     """64-bit hashes of byte spans; equal spans hash alike wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if folded else _VALUES)[data] * _power("up", len(data))[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
+    np.cumsum((_FOLDED if folded else _VALUES)[data] * powers("up", len(data))[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers("down", len(data) + 1)[starts])
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
