@@ -7,6 +7,8 @@ is ``device_id * 1000 + n``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def decode_store_dump(pref_dump: DataFrame) -> DataFrame:
     )
 
 
-def export_store_entries(deadlines: DataFrame) -> DataFrame:
-    """Two store entries per record: its target in epoch ms and its label."""
+def export_store_entries(deadlines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Two store entries per record: its target in epoch ms and its label.  ``keep`` names columns to carry along."""
     n = (F.col("deadline_id") - F.col("device_id") * WIDGETS_PER_DEVICE).cast("string")
     entries = F.array(
         F.struct(
@@ -67,8 +69,39 @@ def export_store_entries(deadlines: DataFrame) -> DataFrame:
             F.coalesce(F.col("label"), F.lit("")).alias("string_value"),
         ),
     )
-    return deadlines.select("device_id", F.explode(entries).alias("e")).select(
-        "device_id", "e.pref_key", "e.long_value", "e.string_value"
+    return deadlines.select("device_id", *keep, F.explode(entries).alias("e")).select(
+        "device_id", "e.pref_key", "e.long_value", "e.string_value", *keep
+    )
+
+
+def backup_patch(pref_dump: DataFrame, last: DataFrame) -> DataFrame:
+    """Store entries by which each phone's latest dump differs from what the log says.
+
+    ``last`` is each key's last command.  A widget with one should have the entries of its record, or
+    none after a delete; any other keeps what the dump has.  Old and new entries meet in one aggregation by
+    ``(device_id, pref_key)``.  Phones without a dump have nothing to patch.
+    """
+    entry = F.struct("long_value", "string_value")
+    none = F.lit(None).cast("struct<long_value: bigint, string_value: string>")
+    old = latest_dumps(pref_dump).where(F.col("pref_key").rlike(ENTRY_KEY)).select(
+        "device_id", "pref_key", entry.alias("old"), none.alias("new"), F.lit(False).alias("told")
+    )
+    n = F.pmod("deadline_id", F.lit(WIDGETS_PER_DEVICE))
+    device = F.floor((F.col("deadline_id") - n) / WIDGETS_PER_DEVICE)
+    mine = last.where(n > 0).withColumn("device_id", device)
+    phones = pref_dump.select("device_id").distinct()
+    told = export_store_entries(mine.select("deadline_id", "device_id", "target_ts", "label", "op"), keep=["op"])
+    told = told.join(phones, "device_id", "left_semi").select(
+        "device_id", "pref_key", none.alias("old"), F.when(F.col("op") == SAVE, entry).alias("new"), F.lit(True).alias("told")
+    )
+    both = old.unionByName(told).groupBy("device_id", "pref_key").agg(
+        F.max("old").alias("old"), F.max("new").alias("new"), F.max("told").alias("told")
+    )
+    action = F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "remove").otherwise("change")
+    return both.where(F.col("told") & ~F.col("old").eqNullSafe(F.col("new"))).select(
+        "device_id", "pref_key", action.alias("action"),
+        F.col("old.long_value").alias("old_long"), F.col("old.string_value").alias("old_string"),
+        F.col("new.long_value").alias("new_long"), F.col("new.string_value").alias("new_string"),
     )
 
 

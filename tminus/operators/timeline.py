@@ -222,6 +222,7 @@ def status_timeline(
     start: datetime | str,
     end: datetime | str,
     bucket_seconds: int = BUCKET_SECONDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Intervals ``[start_at, end_at)`` of constant status and record per key, tiling the window.
 
@@ -230,10 +231,11 @@ def status_timeline(
     ``UNSET`` lasts until the next save, so it starts only with a key's first command (then it
     also covers the time before) or with a delete right after a save.  One ordered scan finds
     the previous command, the next one and the next save; intervals are clipped to the window.
+    ``keep`` names columns of the commands to carry to the intervals they start.
     """
     w0, w1 = instant(start), instant(end)
     seen = accepted.groupBy("deadline_id", "changed_at").agg(
-        F.max_by(F.struct("op", "target_ts", "seq"), "seq").alias("_cmd")
+        F.max_by(F.struct("op", "target_ts", "seq", *keep), "seq").alias("_cmd")
     )
     is_save = F.col("op") == SAVE
     commands = seen.select("deadline_id", "changed_at", "_cmd.*").withColumn(
@@ -260,5 +262,5 @@ def status_timeline(
     ).when(~is_save & (F.col("_prev_op") == SAVE), piece(at, until_save, UNSET, no_seq))
     counting = F.when(is_save, piece(at, F.least(target, until), COUNTING, F.col("seq")))
     reached = F.when(is_save, piece(target, until, REACHED, F.col("seq")))
-    pieces = around.select("deadline_id", F.explode(F.array(unset, counting, reached)).alias("_piece"))
-    return pieces.select("deadline_id", "_piece.*").where(F.col("start_at") < F.col("end_at"))
+    pieces = around.select("deadline_id", *keep, F.explode(F.array(unset, counting, reached)).alias("_piece"))
+    return pieces.select("deadline_id", "_piece.*", *keep).where(F.col("start_at") < F.col("end_at"))
