@@ -22,9 +22,11 @@ from tminus.llm.components import connected
 from tminus.llm.staging import documents, staged
 
 #: N-grams held by a task of a large cluster, about.
-BLOCK_GRAMS = 1 << 21
+BLOCK_GRAMS = 1 << 19
 #: One in so many texts of a block stands in all blocks of its cluster.
 COMMON = 8
+#: Candidates are broadcast to where the texts are up to so many rows (about 50 bytes each); more are shuffled, and the texts with them.
+BROADCAST_ROWS = 1 << 19
 #: Length of the shortest beginnings in a tree; each further level doubles it.
 FIRST_LEVEL = 8
 
@@ -208,13 +210,18 @@ def _ties(profiled: DataFrame) -> DataFrame:
     return rarest.join(firsts, "gram").select(F.col("doc_id").alias("a"), "b")
 
 
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    rows = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return docs.select("doc_id", "text").join(rows, "doc_id")
+
+
 def _blocks(size: str) -> F.Column:
     return F.greatest(F.ceil(F.sum(size) / BLOCK_GRAMS), F.lit(1)).cast("int")
 
 
 def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links that connect the texts of each cluster in ``members`` (``doc_id``, ``root``, ``n_shingles``) as all do."""
-    link, texts = _join(shingle, percent), docs.select("doc_id", "text")
+    link = _join(shingle, percent)
     blocks = members.groupBy("root").agg(_blocks("n_shingles").alias("blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = staged(members, _JOB)
@@ -225,7 +232,7 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> D
         "root", "doc_id", F.explode(own).alias("i"), F.col("doc_id").alias("known"),
         yes.alias("stored"), yes.alias("probe"), F.lit(None).cast("long").alias("main"),
     )
-    links = staged(rows.join(texts, "doc_id").groupBy("root", "i").applyInArrow(link, "a long, b long"), _JOB)
+    links = staged(_with_texts(rows, docs).groupBy("root", "i").applyInArrow(link, "a long, b long"), _JOB)
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -240,7 +247,7 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> D
     key = ["root", "doc_id", "known", "main"]
     stored = large.select(*key, F.col("block").alias("i"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("j"), yes.alias("stored"), no.alias("probe"))
     probes = large.where("known <> main").select(*key, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), other.alias("j"), no.alias("stored"), yes.alias("probe"))
-    rows = stored.unionByName(probes).join(texts, "doc_id")
+    rows = _with_texts(stored.unionByName(probes), docs)
     return links.unionByName(rows.groupBy("root", "i", "j").applyInArrow(link, "a long, b long"))
 
 
@@ -256,8 +263,10 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     profile = F.arrow_udf(lambda texts: profiles(texts, shingle, percent), PROFILE)
     rows = staged(docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*"), _JOB)
     full = rows.where("same is not null and doc_id is not null")
-    same = staged(full.groupBy("same").agg(F.min("doc_id").alias("first_id")), _JOB)
-    firsts = full.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Copies are dropped before the shuffle, as far as one task sees them.
+    first = F.min_by(F.struct(F.col("doc_id").alias("first_id"), "least_shared", "head"), "doc_id")
+    same = staged(full.groupBy("same").agg(first.alias("first")).select("same", "first.*"), _JOB)
+    firsts = same.select(F.col("first_id").alias("doc_id"), "least_shared", "head")
 
     clusters = connected(_ties(firsts), _JOB)
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
