@@ -67,9 +67,8 @@ def test_stream_ingest_equals_batch(spark, small):
     assert_same(got, exp, ["seq"])
 
 
-@pytest.mark.parametrize("compact_every", [0, 1, 3])
-def test_maintain_deadlines_equals_last_command_wins(spark, small, compact_every):
-    got = rows(_run_twice(spark, streams.maintain_deadlines, small, ["submissions"], compact_every=compact_every))
+def test_maintain_deadlines_equals_last_command_wins(spark, small):
+    got = rows(_run_twice(spark, streams.maintain_deadlines, small, ["submissions"]))
     sub = pd.read_parquet(f"{small}/submissions.parquet")
     acc = brute.accepted(brute.ingest(sub, set(known_zone_ids(spark))))
     exp = [{k: r[k] for k in ["deadline_id", "device_id", "seq", "changed_at", "target_ts", "label"]}
@@ -136,30 +135,37 @@ def test_completions_of_a_log_that_ends_early(spark, small):
 
 
 def test_rows_behind_the_mark_are_kept_aside(spark, small):
-    from tminus.streaming.sinks import BatchTables
-
     src, out = tempfile.mkdtemp(prefix="tminus-src-"), tempfile.mkdtemp(prefix="tminus-out-")
     _split(small, src, "submissions", 2, upto=1)
     before = rows(streams.stream_completions(spark, src, out_dir=out))
     _split(small, src, "submissions", 2, start=1)
     after = rows(streams.stream_completions(spark, src, out_dir=out))
     assert_same(after, before, ["seq"])
-    late = {r["seq"] for r in BatchTables(spark, f"{out}/released").read("late_commands").collect()}
+    late = {r["seq"] for r in streams.late_commands(spark, out).collect()}
     first = set(pq.read_table(f"{src}/submissions-000.parquet")["seq"].to_pylist())
     until = brute.param_us(jobs.UNTIL)
     assert late == {c["seq"] for c in _timely_accepted(spark, small) if c["changed_at"] <= until} - first
 
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
-    from tminus.streaming.sinks import BatchTables
-
-    tables = BatchTables(spark, str(tmp_path / "t"))
-    df = spark.createDataFrame([(1, "a")], "k long, v string")
-    assert tables.write(0, {"x": df})
-    assert not tables.write(0, {"x": df})
-    assert tables.write(1, {"x": df})
-    assert tables.read("x").count() == 2
-    assert tables.last_batch() == 1
+def test_a_release_that_stopped_half_way_is_repeated(spark, small):
+    """Results without their carried commands do not count; a finished release is left as it is."""
+    out = tempfile.mkdtemp(prefix="tminus-out-")
+    expected = rows(streams.stream_completions(spark, small, out_dir=out))
+    [whole] = os.listdir(f"{out}/released")
+    assert_same(rows(streams.stream_completions(spark, small, out_dir=out)), expected, ["seq"])
+    assert os.listdir(f"{out}/released") == [whole]
+    other = tempfile.mkdtemp(prefix="tminus-out-")
+    shutil.copytree(f"{out}/released/{whole}/results", f"{other}/released/{whole}/results")
+    assert_same(rows(streams.stream_completions(spark, small, out_dir=other)), expected, ["seq"])
+    assert len(os.listdir(f"{other}/released")) == 2
+
+
+def test_commands_appended_twice_change_nothing(spark, small):
+    """A micro-batch that is run again after a failure appends its rows a second time."""
+    out = tempfile.mkdtemp(prefix="tminus-out-")
+    expected = rows(streams.maintain_deadlines(spark, small, out_dir=out))
+    spark.read.parquet(f"{out}/output").limit(500).write.mode("append").parquet(f"{out}/output")
+    assert_same(rows(streams.maintain_deadlines(spark, small, out_dir=out)), expected, ["deadline_id"])
 
 
 def test_streams_read_tables_stored_as_folders(spark, small):

@@ -26,8 +26,7 @@ from tminus.plans.jobs import GRID_END, GRID_EVERY_MS, GRID_START, UNTIL
 from tminus.sources import tables as T
 from tminus.streaming import deadlines as D
 from tminus.streaming import ingest as SI
-from tminus.streaming.release import StoredLog, release, store_stream
-from tminus.streaming.sinks import BatchTables
+from tminus.streaming.release import StoredLog, late_rows, release
 from tminus.streaming.sources import stream_table
 
 LATENESS_US = 3_600_000_000  # rows that reach the collector later than this are ignored
@@ -56,41 +55,47 @@ def stream_ingest_submissions(
     output, checkpoint = _dirs(spark, "stream_ingest_submissions", out_dir)
     source = stream_table(spark, root, "submissions", max_files_per_trigger)
     SI.start_ingest(source, known_zone_ids(spark), output, checkpoint).awaitTermination()
-    commands, quarantine = SI.read_outputs(spark, output)
-    return commands.unionByName(quarantine).select(*I.COMMAND_COLUMNS)
+    return SI.read_outputs(spark, output).select(*I.COMMAND_COLUMNS)
 
 
 def maintain_deadlines(
-    spark: SparkSession,
-    root: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    compact_every: int = 50,
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep a durable deadlines table current from the command stream; return its live rows."""
     output, checkpoint = _dirs(spark, "maintain_deadlines", out_dir)
     source = stream_table(spark, root, "submissions", max_files_per_trigger)
-    D.start_maintain(
-        source, known_zone_ids(spark), output, checkpoint, compact_every=compact_every
-    ).awaitTermination()
+    D.start_maintain(source, known_zone_ids(spark), output, checkpoint).awaitTermination()
     return D.live_deadlines(spark, output)
 
 
-def _stored_commands(
-    spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None
-) -> StoredLog:
-    """Stream the timely accepted commands into a stored log under ``base``."""
-    log = StoredLog(BatchTables(spark, f"{base}/commands"), "commands", SI.COMMAND_SCHEMA, "changed_at", "seq")
-    zones = known_zone_ids(spark)
+def _commands_log(base: str) -> StoredLog:
+    return StoredLog(f"{base}/commands", SI.COMMAND_SCHEMA, "changed_at", "seq")
 
-    def validated(batch: DataFrame) -> DataFrame:
-        return I.accepted(I.ingest_submissions(T.spread(batch), zones, dedupe=False))
 
-    source = stream_table(spark, root, "submissions", max_files_per_trigger)
-    store_stream(I.acceptable(on_time(source, "changed_at")), log, f"{base}/checkpoint/commands", validated)
+def _stored_commands(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None) -> StoredLog:
+    """Stream the timely accepted commands into a log under ``base``."""
+    log = _commands_log(base)
+    source = on_time(stream_table(spark, root, "submissions", max_files_per_trigger), "changed_at")
+    commands = I.ingest_submissions(I.acceptable(source), known_zone_ids(spark), dedupe=False)
+    log.append(I.accepted(commands), f"{base}/checkpoint/commands")
     return log
 
 
+def _requests_log(base: str) -> StoredLog:
+    schema = "request_id long, device_id long, deadline_id long, action string, requested_at timestamp"
+    return StoredLog(f"{base}/requests", schema, "requested_at", "request_id")
+
+
+def late_commands(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Commands that came after a result they should have been part of was released under ``out_dir``."""
+    return late_rows(spark, f"{out_dir}/released", _commands_log(out_dir))
+
+
+def late_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Requests that came after those of their time had been answered under ``out_dir``."""
+    return late_rows(spark, f"{out_dir}/released", _requests_log(out_dir))
+
+
 def stream_completions(
     spark: SparkSession,
     root: str,
@@ -113,7 +118,7 @@ def stream_completions(
         return fired if after is None else fired.where(F.unix_micros("fire_at") > after)
 
     mark = min(_micros(complete_to or until), _micros(until))
-    return release(BatchTables(spark, f"{base}/released"), log, mark, completed)
+    return release(spark, f"{base}/released", log, mark, completed)
 
 
 def stream_refresh_snapshots(
@@ -130,22 +135,21 @@ def stream_refresh_snapshots(
     """
     base = out_dir or T.new_output_dir(spark, "stream_refresh_snapshots")
     log = _stored_commands(spark, root, base, max_files_per_trigger)
-    schema = "request_id long, device_id long, deadline_id long, action string, requested_at timestamp"
-    requests = StoredLog(BatchTables(spark, f"{base}/requests"), "requests", schema, "requested_at", "request_id")
+    requests = _requests_log(base)
     source = on_time(stream_table(spark, root, "refreshes", max_files_per_trigger), "requested_at")
-    store_stream(source, requests, f"{base}/checkpoint/requests", R.distinct_requests)
+    requests.append(source.select("request_id", "device_id", "deadline_id", "action", "requested_at"), f"{base}/checkpoint/requests")
     widgets = S.live_instances(T.read_instances(spark, root))
 
     def answered(commands: DataFrame, after: int | None, upto: int) -> DataFrame:
-        snaps = R.refresh_snapshots(requests.between(after, upto), widgets, commands)
+        snaps = R.refresh_snapshots(requests.between(spark, after, upto), widgets, commands)
         return snaps.select("request_id", "action", "deadline_id", "requested_at", *BOARD_COLUMNS)
 
     if complete_to is None:
-        stored = requests.tables.read(requests.name, schema)
-        mark = stored.agg(F.coalesce(F.unix_micros(F.max("requested_at")), F.lit(0))).first()[0]
+        known = R.distinct_requests(requests.rows(spark))
+        mark = known.agg(F.coalesce(F.unix_micros(F.max("requested_at")), F.lit(0))).first()[0]
     else:
         mark = _micros(complete_to)
-    return release(BatchTables(spark, f"{base}/released"), log, mark, answered, (requests,))
+    return release(spark, f"{base}/released", log, mark, answered)
 
 
 def stream_periodic_snapshots(
@@ -174,4 +178,4 @@ def stream_periodic_snapshots(
         snaps = R.periodic_snapshots(widgets, commands, origin + done * every, last, every_ms)
         return snaps.select("tick_at", "deadline_id", *BOARD_COLUMNS)
 
-    return release(BatchTables(spark, f"{base}/released"), log, _micros(complete_to or end), ticks)
+    return release(spark, f"{base}/released", log, _micros(complete_to or end), ticks)

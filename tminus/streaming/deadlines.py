@@ -5,89 +5,42 @@ key keeps, per key, the last accepted command by ``(changed_at, seq)``,
 deletes included.  An older command never replaces a newer one, and a late
 save older than a delete cannot revive the key, because the delete stays in
 state as the key's maximum.  In update mode each micro-batch emits only the
-keys whose last command changed; they are appended once per batch (replays
-are skipped) to a changelog tagged with the batch id.  The table is the
-newest changelog row per key, and the live deadlines are those whose last
-command is a save.
+keys whose last command changed, and these are appended to the table.
 
-Writing costs grow with the batch, not the table.  Every ``compact_every``
-batches the folded table is written as a snapshot (committed like a batch,
-so a replay skips it); readers fold the newest snapshot with the changes
-after it, which the ``batch`` partition column prunes at listing time.
-Nothing is deleted.  State, changelog and snapshots survive restarts through
-the checkpoint and the commit markers.
+Readers take the last command per key once more.  Rows that a repeated micro-batch appends
+again change nothing then, so nothing has to guard against them.  Writing costs grow with the
+batch, not the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tminus.operators import ingest as I
 from tminus.operators import state as S
-from tminus.streaming.sinks import BatchTables
+from tminus.streaming.appended import read_appended
 
 STATE_COLUMNS = ["deadline_id", "device_id", "seq", "op", "changed_at", "target_ts", "label"]
-CHANGE_SCHEMA = (
-    "deadline_id long, device_id long, seq long, op string, changed_at timestamp, "
-    "target_ts timestamp, label string, version long"
-)
-
-
-def _fold(rows: DataFrame) -> DataFrame:
-    payload = F.struct(*[c for c in STATE_COLUMNS if c != "deadline_id"], "version")
-    newest = rows.groupBy("deadline_id").agg(F.max_by(payload, F.col("version")).alias("r"))
-    return newest.select("deadline_id", "r.*")
-
-
-def latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Last command per key (deletes included), with the version that set it."""
-    snapshots = BatchTables(spark, f"{table_dir}/snapshots")
-    snap = snapshots.last_batch()
-    changes = BatchTables(spark, table_dir)
-    if snap is None:
-        return _fold(changes.read("changes", CHANGE_SCHEMA))
-    base = snapshots.read("state", CHANGE_SCHEMA, batch=snap)
-    recent = changes.read("changes", CHANGE_SCHEMA, after=snap)
-    return _fold(base.unionByName(recent))
+STATE_SCHEMA = "deadline_id long, device_id long, seq long, op string, changed_at timestamp, target_ts timestamp, label string"
 
 
 def live_deadlines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current records: keys whose last command is a save."""
-    return S.live_records(latest_state(spark, table_dir))
+    return S.live_records(S.last_commands(read_appended(spark, table_dir, STATE_SCHEMA)))
 
 
 def start_maintain(
-    submissions: DataFrame,
-    zone_ids: list[str],
-    table_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    compact_every: int = 50,
+    submissions: DataFrame, zone_ids: list[str], table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream that keeps ``table_dir`` equal to last-command-wins state."""
-    spark = submissions.sparkSession
-    tables = BatchTables(spark, table_dir)
-    commands = I.accepted(I.ingest_submissions(submissions, zone_ids, dedupe=False)).select(
-        *STATE_COLUMNS
-    )
-    last = S.last_commands(commands)
-
-    snapshots = BatchTables(spark, f"{table_dir}/snapshots")
+    commands = I.accepted(I.ingest_submissions(I.acceptable(submissions), zone_ids, dedupe=False))
 
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        version = F.lit(batch_id).cast("long").alias("version")
-        tables.write(batch_id, {"changes": batch.select(*STATE_COLUMNS, version)})
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            if not snapshots.committed(batch_id):
-                snapshots.write(batch_id, {"state": latest_state(spark, table_dir)})
+    def append(batch: DataFrame, _: int) -> None:
+        batch.select(*STATE_COLUMNS).write.mode("append").parquet(table_dir)
 
-    writer = (
-        last.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = S.last_commands(commands.select(*STATE_COLUMNS)).writeStream.outputMode("update").foreachBatch(append)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
