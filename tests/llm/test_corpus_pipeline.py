@@ -9,14 +9,16 @@ def test_stages(spark):
     root = data_dir("sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns, counts = docs.columns, []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = staged(stage(spark, docs, root), "test")
-        assert docs.columns == columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = staged(stage(spark, docs.repartition(5), root), "test")
+        assert docs.columns == columns + ["position"] * name.startswith("mixing")
         counts.append((docs.count(), docs.select("doc_id").distinct().count()))
     distinct = [d for _, d in counts]
     assert 1000 > distinct[0] > 700 and distinct == sorted(distinct, reverse=True) and distinct[-1] > 0
     assert all(n == d for n, d in counts[:3])
-    out = corpus_pipeline.STAGES[-1][1](spark, docs, root)
+    out = corpus_pipeline.STAGES[-1][1](spark, docs.repartition(5), root)
+    places = [(r.position, r.doc_id) for r in out.select("position", "doc_id").collect()]
+    assert places == sorted(places)
     assert out.count() == docs.count() and out.where("size(ids) = 0").count() == docs.where("coalesce(text, '') = ''").count()
 
 

@@ -71,7 +71,7 @@ def test_odd_rows(spark):
     got = mixing.mix(mixing.sized(spark.createDataFrame(rows, COLUMNS)), mixing.repeating_plans(spark.createDataFrame(rows, COLUMNS)))
     assert got.count() == 5
     ordered = mixing.training_order(spark.createDataFrame(rows, COLUMNS))
-    assert ordered.columns == ["doc_id", "text", "source", "extra"] and ordered.count() >= 3
+    assert ordered.columns == ["doc_id", "text", "source", "extra", "position"] and ordered.count() >= 3
     empty = spark.createDataFrame([], COLUMNS)
     assert mixing.training_order(empty).count() == 0
     silent = spark.createDataFrame([(1, "", "a", "x")], COLUMNS)

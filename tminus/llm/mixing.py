@@ -157,12 +157,14 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_order(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``source``, ``text``, ...) as the mix takes them, in order of position.
+    """The rows of ``docs`` (``doc_id``, ``source``, ``text``, ...) as the mix takes them, with their ``position`` in training.
 
-    A document taken twice is there twice; one not taken is left out.
+    Positions go from 0 to 1.  A document taken twice is there twice; one not taken is left out.  The rows themselves are in no
+    order, as files would not keep it; whoever reads them for training sorts by ``position``, then ``doc_id``.
     """
     slim = sized(docs)
     taken = mix(slim, repeating_plans(slim)).where("copies > 0")
     taken = taken.select(F.col("doc_id").alias("_of"), F.explode("positions").alias("_position"))
+    columns = [c for c in docs.columns if c != "position"]
     rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_of")))
-    return rows.orderBy("_position", "doc_id").select(*docs.columns)
+    return rows.select(*columns, F.col("_position").alias("position"))
