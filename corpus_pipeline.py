@@ -31,14 +31,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents as often and in the order that the sources' schedules ask for."""
+    """Take documents as often as the sources' schedules ask for, and add the ``position`` they give them."""
     return mixing.training_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of every text."""
+    """SentencePiece ids of every text, in the order of training."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece.encode(docs, model).select("doc_id", "source", "lang", "ids")
+    # Sorted before it is encoded, so that nothing is encoded twice to find the ranges.
+    docs = docs.orderBy("position", "doc_id")
+    return sentencepiece.encode(docs, model).select("doc_id", "source", "lang", "ids", "position")
 
 
 STAGES = [
