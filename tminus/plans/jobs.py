@@ -98,8 +98,8 @@ def quarantine_by_device(spark: SparkSession, root: str) -> DataFrame:
 
 def label_truncations(spark: SparkSession, root: str) -> DataFrame:
     """Saves whose label was cut at 24 UTF-16 units or stripped, with the text lost."""
-    subs = T.read_submissions(spark, root).distinct()
-    return I.label_changes(subs)
+    subs = T.read_submissions(spark, root).select("seq", "deadline_id", "op", "label")
+    return I.label_changes(subs.where(F.col("op") == I.SAVE).distinct())
 
 
 # ---------------------------------------------------------------- state
@@ -169,10 +169,9 @@ def propose_targets(
 
 def ambiguous_local_times(spark: SparkSession, root: str) -> DataFrame:
     """Accepted saves whose typed wall time was skipped or repeated by a daylight-saving change."""
-    cmds = validated_commands(spark, root, keep_audit=True)
-    hits = I.accepted(cmds).where(
-        (F.col("op") == I.SAVE) & F.col("wall_kind").isin("gap", "repeat")
-    )
+    saves = I.acceptable(T.read_submissions(spark, root)).where(F.col("op") == I.SAVE)
+    cmds = I.ingest_submissions(saves, known_zone_ids(spark), keep_audit=True)
+    hits = I.accepted(cmds).where(F.col("wall_kind").isin("gap", "repeat"))
     return hits.select(
         "seq",
         "deadline_id",
