@@ -99,3 +99,13 @@ def test_components_of_a_path(spark):
     links = spark.createDataFrame([*zip(order, order[1:]), (100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in components.connected(links, "test").collect()}
     assert found == {k: 0 for k in range(1, 60)} | {101: 100}
+
+
+def test_rows_without_an_id_stay(spark):
+    text = near_group(1)[0]
+    docs = spark.createDataFrame([(None, text), (None, text), (3, text), (4, text), (None, None)], "doc_id long, text string")
+    rows = sorted(nd.group_near_copies(docs).collect(), key=lambda r: (r.doc_id or 0, r.n_shingles))
+    assert [(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows] == [
+        (None, 0, None, True), (None, 56, None, True), (None, 56, None, True), (3, 56, 3, True), (4, 56, 3, False),
+    ]
+    assert nd.without_near_copies(docs).count() == 4

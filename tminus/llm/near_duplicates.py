@@ -151,11 +151,12 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     shingles overlap by ``percent`` of their union or more.  A text with fewer words has them all as its one
     shingle; one without words, or null, has none and is linked with nothing.  ``component_id`` is the
     smallest id that can be reached over links; ``kept`` marks the row with that id.  Rows with the same id
-    should be copies of each other.
+    should be copies of each other.  A row without an id is linked with nothing: it has no component and is kept.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = F.arrow_udf(lambda texts: sketches(texts, shingle), SKETCH)
-    rows = staged(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "near-duplicates")
+    every = staged(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "near-duplicates")
+    rows, docs = every.where("doc_id is not null"), docs.where("doc_id is not null")
     same = staged(rows.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id")), "near-duplicates")
     firsts = rows.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     firsts = staged(firsts.select("doc_id", "bands", "signature"), "near-duplicates")
@@ -171,8 +172,8 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     found = same.join(components, F.col("first_id") == F.col("node"), "left")
     found = found.select("same", F.coalesce("root", "first_id").alias("component_id"))
     worded = rows.where("same is not null").join(found, "same").select("doc_id", "n_shingles", "component_id")
-    bare = rows.where("same is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return worded.unionByName(bare).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    bare = every.where("same is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return worded.unionByName(bare).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def confirmed_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
