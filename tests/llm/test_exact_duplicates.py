@@ -52,3 +52,14 @@ def test_odd_texts_over_many_partitions(spark):
 
 def test_empty_table(spark):
     assert xd.group_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_texts_like_the_suspects_are_compared(spark):
+    docs = spark.createDataFrame([(i, f"Text {i // 2 if i < 20 else i}") for i in range(2000)], "doc_id long, text string")
+    digest = xd.F.unhex(xd.F.sha2(xd.normalised(xd.F.col("text")), 256)).alias("digest")
+    suspects = docs.where("doc_id < 20").select(digest)
+    left = {r.doc_id for r in xd.texts_like(docs, suspects).collect()}
+    assert set(range(20)) <= left and len(left) < 40
+    # A bitmap that is too small lets more through, but loses none.
+    assert set(range(20)) <= {r.doc_id for r in xd.texts_like(docs, suspects, most_bits=2).collect()}
+    assert xd.texts_like(docs, suspects.limit(0)).count() == 0

@@ -6,8 +6,9 @@ gaps, and gets back one bit for each: seen in another block or not.  Only the
 texts of these suspects are then compared byte by byte, which also clears
 chance matches of fingerprints.
 
-A text copied into a third of all rows is sent once per block, and is
-compared after each task has reduced its copies to one.
+The suspects' hashes go to every task as a bitmap of bounded size, so that other
+texts are left out where they are read.  A text copied into a third of all rows is sent
+once per block, and is compared after each task has reduced its copies to one.
 """
 
 from __future__ import annotations
@@ -28,52 +29,64 @@ from tminus.llm.staging import documents, staged
 FINGERPRINT_BITS = 48
 #: Documents in a block, at most; a block's ids and hashes are held in memory.
 BLOCK_ROWS = 1 << 17
+#: Bits of the suspects' bitmap for each of them, and its largest size as a power of two (64 MB).
+#: With more suspects than fit, more of the other texts are compared too, with the same result.
+BITS_EACH, MOST_BITS = 16, 29
+#: Bits of the bitmap that one task makes, as a power of two.
+STRETCH_BITS = 22
 
 DIGESTS = "doc_id long, digest binary, block long, owner int, rank int, repeated boolean, n int, gaps binary"
 
 
 def golomb(values: np.ndarray) -> bytes:
-    """Ascending distinct integers as Golomb-Rice coded gaps, after one byte with the number of low bits."""
+    """Ascending distinct integers as Golomb-Rice coded gaps.
+
+    One byte has the number of low bits.  The low bits of all gaps come next, then for each
+    gap as many zeros as its high part says, and a one.
+    """
     gaps = np.diff(values, prepend=np.int64(-1)) - 1
     low = int(max(np.log2(max(gaps.mean(), 1)), 0))
-    high = gaps >> low
-    ends = np.cumsum(high + 1 + low)
-    bits = np.zeros(ends[-1], np.uint8)
-    begins = ends - (high + 1 + low)
-    bits[begins + high] = 1  # so many zeros, then a one
-    for k in range(low):
-        bits[ends - 1 - k] = (gaps >> k) & 1
-    return bytes([low]) + np.packbits(bits).tobytes()
+    ones = np.cumsum((gaps >> low) + 1) - 1
+    high = np.zeros(ones[-1] + 1, np.uint8)
+    high[ones] = 1
+    lows = (gaps[:, None] >> np.arange(low)) & 1
+    return bytes([low]) + np.packbits(np.concatenate([lows.astype(np.uint8).ravel(), high])).tobytes()
 
 
 def ungolomb(coded: bytes, n: int) -> np.ndarray:
     """The ``n`` integers that :func:`golomb` coded."""
     low, bits = coded[0], np.unpackbits(np.frombuffer(coded, np.uint8, offset=1))
-    ones = np.flatnonzero(bits)
-    next_one = np.searchsorted(ones, np.arange(len(bits)))
-    begins, heads, at = np.empty(n, np.int64), np.empty(n, np.int64), 0
-    for k in range(n):
-        begins[k], heads[k] = at, ones[next_one[at]]
-        at = heads[k] + 1 + low
-    gaps = (heads - begins) << low
-    for k in range(low):
-        gaps |= bits[heads + low - k].astype(np.int64) << k
-    return np.cumsum(gaps + 1) - 1
+    high = np.diff(np.flatnonzero(bits[n * low :]), prepend=-1) - 1
+    lows = bits[: n * low].reshape(n, low).astype(np.int64) @ (np.int64(1) << np.arange(low))
+    return np.cumsum((high << low) + lows + 1) - 1
+
+
+def digests(texts: pa.Array) -> list[bytes]:
+    """SHA-256 of each text with A-Z in lower case; null counts as empty."""
+    data, offsets = textbytes.flat(texts)
+    out: list[bytes] = []
+    for _, _, some, at in textbytes.chunks(data, offsets):
+        held = memoryview(textbytes.fold(some))
+        out += [hashlib.sha256(held[a:b]).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+    return out
+
+
+def heads(of: list[bytes], bits: int) -> np.ndarray:
+    """The first ``bits`` bits of each digest."""
+    return (np.frombuffer(b"".join(d[:8] for d in of), ">u8") >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _blocks(owner_bits: int):
     """For each block of a partition: its documents' digests, and the coded fingerprints for each owner."""
 
-    def close(part: int, number: int, ids: list, digests: list) -> Iterator[pa.RecordBatch]:
+    def close(part: int, number: int, ids: list, held: list) -> Iterator[pa.RecordBatch]:
         block = part << 24 | number
-        head = np.frombuffer(b"".join(d[:8] for d in digests), ">u8")
-        prints = (head >> np.uint64(64 - FINGERPRINT_BITS)).astype(np.int64)
-        distinct, place, times = np.unique(prints, return_inverse=True, return_counts=True)
+        distinct, place, times = np.unique(heads(held, FINGERPRINT_BITS), return_inverse=True, return_counts=True)
         owners = distinct >> (FINGERPRINT_BITS - owner_bits)
         own, first, n = np.unique(owners, return_index=True, return_counts=True)
         rank = np.arange(len(distinct)) - np.repeat(first, n)
         yield _batch(
-            doc_id=pa.array(ids, pa.int64()), digest=pa.array(digests, pa.binary()),
+            doc_id=pa.array(ids, pa.int64()), digest=pa.array(held, pa.binary()),
             block=pa.array(np.full(len(ids), block)), owner=pa.array(owners[place].astype(np.int32)),
             rank=pa.array(rank[place].astype(np.int32)), repeated=pa.array(times[place] > 1),
         )
@@ -84,18 +97,15 @@ def _blocks(owner_bits: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, ids, digests = TaskContext.get().partitionId(), 0, [], []
+        part, number, ids, held = TaskContext.get().partitionId(), 0, [], []
         for batch in batches:
-            data, offsets = textbytes.flat(batch.column("text"))
             ids += batch.column("doc_id").to_pylist()
-            for _, _, some, at in textbytes.chunks(data, offsets):
-                held = memoryview(textbytes.fold(some))
-                digests += [hashlib.sha256(held[a:b]).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            held += digests(batch.column("text"))
             if len(ids) >= BLOCK_ROWS:
-                yield from close(part, number, ids, digests)
-                number, ids, digests = number + 1, [], []
+                yield from close(part, number, ids, held)
+                number, ids, held = number + 1, [], []
         if ids:
-            yield from close(part, number, ids, digests)
+            yield from close(part, number, ids, held)
 
     return run
 
@@ -127,6 +137,45 @@ def _answer(sent: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["block", "owner", "bits"])
 
 
+def bitmap(suspects: DataFrame, most_bits: int = MOST_BITS) -> tuple[int, dict[int, bytes]]:
+    """A bit for each value of the first bits of a digest, set if a suspect has it.
+
+    Returned are the number of those first bits, and the bitmap in stretches by number; stretches without a suspect are left out.
+    """
+    bits = min(max((BITS_EACH * suspects.count()).bit_length(), 16), most_bits)
+    head = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
+    places = suspects.select(F.shiftright(head, 56 - bits).alias("place")).distinct()
+    stretch = min(bits, STRETCH_BITS)
+
+    def fill(part: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(1 << stretch, np.uint8)
+        flags[part["place"].to_numpy() & ((1 << stretch) - 1)] = 1
+        return pd.DataFrame({"number": part["number"].iloc[:1], "flags": [np.packbits(flags).tobytes()]})
+
+    filled = places.withColumn("number", F.shiftright("place", stretch)).groupBy("number").applyInPandas(fill, "number long, flags binary")
+    return bits, {r.number: bytes(r.flags) for r in filled.collect()}
+
+
+def texts_like(docs: DataFrame, suspects: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of ``docs`` whose texts may be among the ``suspects`` (``digest``), and few others."""
+    bits, stretches = bitmap(suspects, most_bits)
+    stretch = min(bits, STRETCH_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(stretches)
+
+    @F.arrow_udf("boolean")
+    def listed(texts: pa.Array) -> pa.Array:
+        places, out = heads(digests(texts), bits), np.zeros(len(texts), bool)
+        for number in np.unique(places >> stretch).tolist():
+            if number in shared.value:
+                flags = np.frombuffer(shared.value[number], np.uint8)
+                own = np.flatnonzero(places >> stretch == number)
+                at = places[own] & ((1 << stretch) - 1)
+                out[own] = flags[at >> 3] >> (7 - (at & 7)) & 1
+        return pa.array(out)
+
+    return docs.where(listed("text"))
+
+
 def normalised(text: Column) -> Column:
     """The text as compared: A-Z in lower case, null as empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -156,9 +205,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
     )
 
     suspects = rows.where("suspect")
-    wanted = suspects.select(F.col("doc_id").alias("of"))
     groups = (
-        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+        texts_like(docs, suspects)
         .groupBy(normalised(F.col("text")).alias("same"))
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(F.unhex(F.sha2("same", 256)).alias("digest"), "keep_id", "group_size")
