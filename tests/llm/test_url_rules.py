@@ -26,7 +26,7 @@ def brute(url, rules, otherwise="allow"):
 
 def check(spark, urls, rules):
     pages = spark.createDataFrame([(i, u, "own column") for i, u in enumerate(urls)], PAGES)
-    got = url_rules.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), spread=3).collect()
+    got = url_rules.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
     assert len(got) == len(urls)
     for r in got:
         assert (r.host, r.path, r.rule, r.verdict) == brute(urls[r.page_id], rules), urls[r.page_id]
@@ -55,3 +55,21 @@ def test_empty_table_and_repeats(spark):
     assert url_rules.judge(spark.createDataFrame([], PAGES), rules).count() == 0
     twice = spark.createDataFrame([(1, "http://a.org/", "x")] * 2 + [(None, None, None)], PAGES)
     assert url_rules.judge(twice, rules).count() == 2
+
+
+def test_a_popular_host_is_divided(spark):
+    rng = random.Random(5)
+    hosts = ["a.org"] * 8 + ["b.a.org", "a.com", "org", "z.net"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['', 'a', 'b/c', 'b/c/d', 'z'])}" for _ in range(4000)]
+    rules = [("org", "/", "allow"), ("a.org", "/b/", "block"), ("b.a.org", "/b/c/d", "allow"), ("com", "/a", "block")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check(spark, urls, rules)
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        keyed = pages.withColumn("key", url_rules.reversed_host(url_rules.host_of(pages.url)))
+        stacks = url_rules.host_stacks(spark.createDataFrame(rules, "host string, path string, verdict string"))
+        parts = url_rules.swept(keyed, stacks, ["key"]).where("key = 'org.a.'")
+        assert parts.count() == sum("//a.org/" in u for u in urls)
+        assert {tuple(r.stack) for r in parts.collect()} == {("org.", "org.a.")}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
