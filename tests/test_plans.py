@@ -111,3 +111,12 @@ def test_only_commands_that_can_count_are_read(spark, job):
     assert log
     for s in log:
         assert "LessThanOrEqual(changed_at," in s and "In(op, [delete,save])" in s and "EqualTo(deadline_id,0)" in s
+
+
+def test_confirmations_read_saves_only(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan(jobs.save_confirmations(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert any("EqualTo(op,save)" in s for s in scans(text))

@@ -149,8 +149,8 @@ def board_status_counts(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
 
 def save_confirmations(spark: SparkSession, root: str) -> DataFrame:
     """The view right after each accepted save and the alarm it arms."""
-    saves = accepted_commands(spark, root).where(F.col("op") == I.SAVE)
-    return B.save_confirmations(saves)
+    saves = I.acceptable(T.read_submissions(spark, root)).where(F.col("op") == I.SAVE)
+    return B.save_confirmations(I.accepted(I.ingest_submissions(saves, known_zone_ids(spark))))
 
 
 def propose_targets(
