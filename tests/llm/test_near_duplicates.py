@@ -79,6 +79,39 @@ def test_odd_texts_and_a_large_group_in_blocks(spark, monkeypatch):
     assert nd.group_near_copies(docs.limit(0)).count() == 0
 
 
+def drifting(n, words=60, seed=5):
+    """Texts that each differ a little from the one before, and much from those further back."""
+    rng = random.Random(seed)
+    text = [f"w{rng.randrange(10**6)}" for _ in range(words)]
+    for _ in range(n):
+        text[rng.randrange(words)] = f"x{rng.randrange(10**6)}"
+        yield " ".join(text)
+
+
+def test_parts_of_a_large_cluster_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 12)
+    monkeypatch.setattr(nd, "PIVOTS", 1)
+    sent, across = [], nd.links_across
+    monkeypatch.setattr(nd, "links_across", lambda *args: sent.append(across(*args)) or sent[-1])
+    rows = list(enumerate([*drifting(90), *near_group(60, seed=6)]))
+    random.Random(2).shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert got(nd.group_near_copies(docs, 3, 85)) == brute(rows, 3, 85)
+    assert sent[0].count() > 0
+
+
+def test_only_texts_with_a_partner_in_another_part_are_sent():
+    texts = near_group(30, seed=3) + near_group(5, seed=4)
+    sketch = nd.sketches(nd.pa.array(texts), 3)
+    signatures = np.frombuffer(b"".join(sketch.field("signature").to_pylist()), np.uint64).reshape(len(texts), -1)
+    sizes, asking = sketch.field("n_shingles").to_numpy(), np.arange(35) >= 29
+    joined = np.repeat([0, 1], [30, 5])
+    assert not nd.partners(signatures, sizes, joined, asking, 85).any()
+    joined[29] = 2
+    found = nd.partners(signatures, sizes, joined, asking, 85)
+    assert found[29] and found[:29].any() and not found[30:].any()
+
+
 def test_links_connect_as_all_pairs_do():
     texts = near_group(120, seed=3) + near_group(60, seed=4)
     sets = [np.unique(np.array([hash(x) & (2**63 - 1) for x in shingle_set(t, 3)], np.uint64)) for t in texts]

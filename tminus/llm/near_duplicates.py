@@ -9,9 +9,11 @@
    corrected for chance agreement.  Pairs that may be similar enough are
    confirmed on their full sets.
 
-Large clusters are dealt out as pairs of blocks, so no task holds more than two
-blocks.  A pair is only looked at while its ends are not yet known to be connected,
-and what leaves a task is at most one link per text, not all pairs.
+A large cluster is dealt into blocks, each with some texts of the whole cluster.  That
+mostly connects it, with every text moved once.  Where parts stay apart, signatures
+alone meet across blocks, and a text goes only where a similar one of another part is.
+No task holds more than two blocks.  A pair is only looked at while its ends are not
+yet known to be connected, and at most one link per text leaves a task, not all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tminus.llm import textbytes
@@ -33,8 +35,10 @@ BANDS, ROWS = 32, 6
 BITS = 4
 #: Estimates this far below the threshold are still confirmed: over five standard deviations.
 SLACK = 0.14
-#: Texts in a block of a large cluster.
-BLOCK_TEXTS = 4096
+#: About how many texts, and shingles in them, a block of a large cluster has.
+BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 4_000_000
+#: Texts of a large cluster, on average, that all of its blocks are held against.
+PIVOTS = 16
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,16 +96,37 @@ def estimates(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (agree - chance) / (1 - chance)
 
 
-def links_within(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same texts as all confirmed pairs do.
+def possible(guess: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Which sets may overlap enough with one of ``size`` shingles, by estimate and by size."""
+    return (guess >= percent / 100 - SLACK) & (percent * np.maximum(sizes, size) <= 100 * np.minimum(sizes, size))
+
+
+def partners(signatures: np.ndarray, sizes: np.ndarray, parts: np.ndarray, asking: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each text may be linked with one of another part, where one of the two is ``asking``."""
+    found = np.zeros(len(sizes), bool)
+    for k in np.flatnonzero(asking).tolist():
+        near = possible(estimates(signatures[k], signatures), sizes, sizes[k], percent) & (parts != parts[k])
+        found |= near
+        found[k] |= near.any()
+    return found
+
+
+def links_within(
+    ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], percent: int, parts: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect the same texts as all confirmed pairs do; those of one of ``parts`` are connected already.
 
     A text is held against all that it is not yet connected with.  That is done for every
     text outside the largest component, so of any two unconnected texts one has met the other.
     """
     n = len(ids)
     sizes = np.array([len(s) for s in sets])
-    group, members = np.arange(n), {k: [k] for k in range(n)}
-    done, links, largest = np.zeros(n, bool), [], 0
+    group = np.unique(ids if parts is None else parts, return_inverse=True)[1]
+    members: dict[int, list[int]] = {}
+    for k, g in enumerate(group.tolist()):
+        members.setdefault(g, []).append(k)
+    largest = max(members, key=lambda g: len(members[g]), default=0)
+    done, links = np.zeros(n, bool), []
     while len(todo := np.flatnonzero(~done & (group != largest))):
         for k in todo.tolist():
             if group[k] == largest:
@@ -109,8 +134,7 @@ def links_within(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]
             done[k] = True
             apart = np.flatnonzero(group != group[k])
             guess = estimates(signatures[k], signatures[apart])
-            alike = percent * np.maximum(sizes[apart], sizes[k]) <= 100 * np.minimum(sizes[apart], sizes[k])
-            near = np.flatnonzero((guess >= percent / 100 - SLACK) & alike)
+            near = np.flatnonzero(possible(guess, sizes[apart], sizes[k], percent))
             for j in apart[near[np.argsort(-guess[near], kind="stable")]].tolist():
                 if group[j] == group[k]:
                     continue
@@ -128,6 +152,10 @@ def links_within(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]
     return links
 
 
+def _signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(table), -1)
+
+
 def _confirm(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -136,14 +164,23 @@ def _confirm(size: int, percent: int):
         for _, _, some, at in textbytes.chunks(data, offsets):
             hashes, first = _shingles(some, at, size)
             sets += [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(table), -1)
-        found = links_within(table["doc_id"].to_numpy(), signatures, sets, percent)
+        found = links_within(table["doc_id"].to_numpy(), _signatures(table), sets, percent, table["part"].to_numpy())
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
+def _meet(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sizes, parts, asking = (table[c].to_numpy() for c in ("n_shingles", "part", "asking"))
+        found = np.flatnonzero(partners(_signatures(table), sizes, parts, asking, percent))
+        once = found[np.unique(table["doc_id"].to_numpy()[found], return_index=True)[1]]
+        return table.take(pa.array(once)).select(["root", "i", "j", "doc_id", "part", "signature"])
+
+    return run
+
+
 def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The component of near duplicates of each row of ``docs`` (``doc_id``, ``text``).
 
@@ -159,7 +196,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     rows, docs = every.where("doc_id is not null"), docs.where("doc_id is not null")
     same = staged(rows.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id")), "near-duplicates")
     firsts = rows.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    firsts = staged(firsts.select("doc_id", "bands", "signature"), "near-duplicates")
+    firsts = staged(firsts.select("doc_id", "n_shingles", "bands", "signature"), "near-duplicates")
 
     entries = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = entries.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
@@ -176,17 +213,56 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     return worded.unionByName(bare).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def confirmed_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between texts of one cluster that hold on their full sets.
+def blocks() -> Column:
+    """Number of blocks for the texts that are counted."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
 
-    A cluster is dealt into blocks of about ``BLOCK_TEXTS`` texts, and every two blocks meet in one task.
+
+def confirmed_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links that hold on full sets and connect the texts of each cluster as all such links do."""
+    members = clusters.select(F.col("node").alias("doc_id"), "root").join(firsts.drop("bands"), "doc_id")
+    sizes = members.groupBy("root").agg(blocks().alias("blocks"), F.count("*").alias("texts"))
+    members = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    members = staged(members, "near-duplicates")
+
+    pivots = members.where((F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), "texts") < PIVOTS))
+    pivots = pivots.withColumn("own", F.col("block")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = members.unionByName(pivots.where("block <> own").drop("own")).withColumn("part", F.col("doc_id"))
+    texts = dealt.select("doc_id", "root", "block", "part", "signature").join(docs, "doc_id")
+    links = texts.groupBy("root", "block").applyInArrow(_confirm(shingle, percent), "a long, b long")
+    links = staged(links, "near-duplicates")
+
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.unionByName(links_across(docs, large, links, shingle, percent))
+
+
+def links_across(docs: DataFrame, large: DataFrame, links: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between parts of large clusters that ``links`` leave apart.
+
+    Of two parts, one is not its cluster's largest.  The texts of such parts are dealt into blocks of
+    their own, and each of these meets every block of the cluster.
     """
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = members.select(F.col("node").alias("doc_id"), "root", "block", "blocks")
-    texts = members.join(firsts.select("doc_id", "signature"), "doc_id").join(docs, "doc_id")
-    texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    texts = texts.select("doc_id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "signature", "text")
+    parts = connected(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"), "near-duplicates")
+    large = large.join(parts.select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
+    large = large.withColumn("part", F.coalesce("part", "doc_id"))
+    main = large.groupBy("root", "part").agg(F.count("*").alias("n"))
+    main = main.groupBy("root").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
+    large = large.join(main.where("parts > 1"), "root").withColumn("asking", F.col("part") != F.col("main"))
+    large = staged(large, "near-duplicates")
+
+    askers = large.where("asking").groupBy("root").agg(blocks().alias("own"))
+    large = large.join(askers, "root")
+    asking = large.where("asking").withColumn("i", F.pmod(F.xxhash64("doc_id", F.lit(2)), "own").cast("int"))
+    asking = asking.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = large.withColumn("asking", F.lit(False)).withColumn("j", F.col("block"))
+    asked = asked.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("own") - 1)))
+    columns = ["root", "i", "j", "doc_id", "part", "n_shingles", "signature", "asking"]
+    met = asking.select(columns).unionByName(asked.select(columns)).groupBy("root", "i", "j").applyInArrow(
+        _meet(percent), "root long, i int, j int, doc_id long, part long, signature binary"
+    )
+    texts = staged(met, "near-duplicates").join(docs, "doc_id")
     return texts.groupBy("root", "i", "j").applyInArrow(_confirm(shingle, percent), "a long, b long")
 
 
