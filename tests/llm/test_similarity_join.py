@@ -89,6 +89,20 @@ def test_components(spark, monkeypatch, block):
     assert sj.join_similar(docs.limit(0)).count() == 0
 
 
+def test_texts_with_a_common_part_are_not_compared_with_all_others(spark, monkeypatch):
+    """A large cluster that hangs together by a common part is taken apart before texts are compared."""
+    monkeypatch.setattr(sj, "BLOCK_GRAMS", 400)
+    compared, links = [], sj._links
+    monkeypatch.setattr(sj, "_links", lambda docs, members, *rest: compared.append(members) or links(docs, members, *rest))
+    common = [f"w{k}" for k in range(80)]
+    texts = {k: " ".join(common + [f"own{k}_{j}" for j in range(80)]) for k in range(60)}
+    texts[60] = texts[7] + " end"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in sj.join_similar(docs, 3, 85).collect()}
+    assert got == {k: 7 if k == 60 else k for k in texts}
+    assert {r.doc_id for r in compared[0].collect()} == {7, 60}
+
+
 def test_sample_table(spark):
     root = data_dir("sf0.01")
     sets = {r.doc_id: grams(r.text, 4) for r in spark.read.parquet(f"{root}/documents.parquet").collect()}

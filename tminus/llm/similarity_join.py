@@ -6,7 +6,9 @@
    frequent n-grams first.  A set walks down the tree and counts what it shares with each beginning once for all sets that
    begin so.  A branch ends where the n-grams left on both sides cannot make up the overlap needed.
 
-A large cluster is dealt into blocks that have some texts in common.  What these connect needs no more comparing;
+A large cluster mostly hangs together by chance, as similar texts need to share only few of their first n-grams.  Its
+texts are tied once more by the rarest n-grams of their whole sets, of which similar texts share nearly all.  What stays
+large is dealt into blocks that have some texts in common.  What these connect needs no more comparing;
 only texts outside the largest group found are then held against all blocks.
 """
 
@@ -210,6 +212,30 @@ def _ties(profiled: DataFrame) -> DataFrame:
     return rarest.join(firsts, "gram").select(F.col("doc_id").alias("a"), "b")
 
 
+def _clusters(ties: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The texts that hang together by ``ties``, with their ``root``, their number of n-grams and the ``blocks`` it takes to compare them."""
+    found = connected(ties, _JOB)
+    found = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
+    members = found.withColumnRenamed("node", "doc_id").join(sizes, "doc_id")
+    blocks = members.groupBy("root").agg(_blocks("n_shingles").alias("blocks"))
+    return staged(members.join(blocks, "root").select("doc_id", "root", "n_shingles", "blocks"), _JOB)
+
+
+def _candidates(firsts: DataFrame, sizes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Clusters outside of which no text is similar to one inside; large ones are taken apart by the whole sets of their texts."""
+    members = _clusters(_ties(firsts), sizes)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return members
+    grams = F.arrow_udf(lambda texts: pa.array([s.view(np.int64) for s in _sets(texts, shingle)], pa.list_(pa.int64())), "array<long>")
+    overlap = F.expr(f"int(({percent} * n_shingles + 99) div 100)")
+    whole = _with_texts(large.select("doc_id", overlap.alias("least_shared")), docs)
+    # Written first: else the sets of all texts would be made, to find out which are empty.
+    whole = staged(whole.select("doc_id", "least_shared", grams("text").alias("head")), _JOB)
+    parts = _clusters(_ties(whole), sizes)
+    return members.where("blocks = 1").unionByName(parts)
+
+
 def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     rows = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
     return docs.select("doc_id", "text").join(rows, "doc_id")
@@ -220,11 +246,9 @@ def _blocks(size: str) -> F.Column:
 
 
 def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links that connect the texts of each cluster in ``members`` (``doc_id``, ``root``, ``n_shingles``) as all do."""
+    """Links that connect the texts of each cluster in ``members`` (see ``_clusters``) as all do."""
     link = _join(shingle, percent)
-    blocks = members.groupBy("root").agg(_blocks("n_shingles").alias("blocks"))
-    members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    members = staged(members, _JOB)
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit("common"), "doc_id"), COMMON * F.col("blocks")) == 0)
     own = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     yes, no = F.lit(True), F.lit(False)
@@ -268,9 +292,7 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     same = staged(full.groupBy("same").agg(first.alias("first")).select("same", "first.*"), _JOB)
     firsts = same.select(F.col("first_id").alias("doc_id"), "least_shared", "head")
 
-    clusters = connected(_ties(firsts), _JOB)
-    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = clusters.withColumnRenamed("node", "doc_id").join(full.select("doc_id", "n_shingles").distinct(), "doc_id")
+    members = _candidates(firsts, full.select("doc_id", "n_shingles").distinct(), docs, shingle, percent)
     components = connected(_links(docs, members, shingle, percent), _JOB)
 
     found = same.join(components, F.col("first_id") == F.col("node"), "left").select("same", F.coalesce("root", "first_id").alias("component_id"))
