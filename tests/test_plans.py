@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tminus.plans import jobs
+from tminus.plans import jobs, usage
 
 BATCH_JOBS = [
     "ingest_summary", "current_deadlines", "countdown_board", "board_status_counts",
@@ -68,6 +68,11 @@ def test_an_ordered_scan_shuffles_its_whole_input_once(spark, name, whole):
     assert buckets and sum(not re.search("Aggregate|_c_", below) for below in buckets) == whole, buckets
 
 
+def test_clocks_hold_no_table_of_commands(spark):
+    """Copies are dropped from sorted rows: a hash table of a task's commands would take several times the memory."""
+    assert "HashAggregate" not in plan(usage.phone_clock_offsets(spark, data_dir("sf0.001")))
+
+
 def scans(text: str) -> list[str]:
     return re.findall(r"FileScan parquet [^\n]*", text)
 

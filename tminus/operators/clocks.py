@@ -28,6 +28,7 @@ PASSES = 20
 _POINTS = ["device_id", "day", "at", "lag", "commands", "high", "low"]
 _SCHEMA = ", ".join(f"{c} long" for c in _POINTS)
 _LOW_BITS = 20
+_COMMAND = ["device_id", "at", "lag", "seq"]
 
 
 def _lowest(points: np.ndarray, keys: int) -> np.ndarray:
@@ -53,14 +54,30 @@ def _lowest(points: np.ndarray, keys: int) -> np.ndarray:
     return kept
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[np.ndarray]:
+def _columns(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if len(batch):
+            yield np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
+
+
+def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A point for each command of ordered batches; copies follow each other and count once."""
+    last = np.empty((len(_COMMAND), 0), np.int64)
+    for rows in _columns(batches, _COMMAND):
+        both = np.hstack([last, rows])
+        new = np.ones(both.shape[1], bool)
+        new[1:] = (both[:, 1:] != both[:, :-1]).any(axis=0)
+        last = rows[:, -1:]
+        device, at, lag, _ = rows[:, new[-rows.shape[1] :]]
+        if len(at):
+            yield np.stack([device, at // (DAY_MS * 1000), at, lag, np.ones_like(at), at >> _LOW_BITS, at & ((1 << _LOW_BITS) - 1)])
+
+
+def _whole_groups(batches: Iterator[np.ndarray], keys: int) -> Iterator[np.ndarray]:
     """The lowest points of ordered batches, never with a group cut in two."""
     rest = np.empty((len(_POINTS), 0), np.int64)
     for batch in batches:
-        if not len(batch):
-            continue
-        points = np.hstack([rest, np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in _POINTS])])
-        points = _lowest(points, keys)
+        points = _lowest(np.hstack([rest, batch]), keys)
         last = np.flatnonzero((points[:keys] != points[:keys, -1:]).any(axis=0))
         cut = last[-1] + 1 if len(last) else 0
         yield points[:, :cut]
@@ -69,7 +86,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[np.n
 
 
 def _of_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for points in _whole_groups(batches, 2):
+    for points in _whole_groups(_points(batches), 2):
         yield pa.RecordBatch.from_arrays([pa.array(row) for row in points], names=_POINTS)
 
 
@@ -100,7 +117,7 @@ def closest_line(points: list[tuple[int, int]], n: int, total: int) -> tuple[int
 
 
 def _of_phones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for points in _whole_groups(batches, 1):
+    for points in _whole_groups(_columns(batches, _POINTS), 1):
         found = []
         edges = np.flatnonzero(np.diff(points[0], prepend=-1, append=-1)) if points.shape[1] else np.empty(0, int)
         for a, b in zip(edges.tolist(), edges[1:].tolist()):
@@ -124,13 +141,9 @@ def clock_offsets(submissions: DataFrame) -> DataFrame:
     """
     at = F.unix_micros("changed_at")
     rows = submissions.select("device_id", "seq", at.alias("at"), (F.unix_micros("received_at") - at).alias("lag")).dropna()
-    rows = rows.withColumn("day", F.floor(F.col("at") / (DAY_MS * 1000)))
-    # Copies share their day, so they are dropped where the day's points come together.
-    rows = rows.repartition("device_id", "day").distinct().select(
-        "device_id", "day", "at", "lag", F.lit(1).cast("long").alias("commands"),
-        F.shiftright("at", _LOW_BITS).alias("high"), F.col("at").bitwiseAND((1 << _LOW_BITS) - 1).alias("low"),
-    )
-    days = rows.sortWithinPartitions("device_id", "day", "at", "lag").mapInArrow(_of_days, _SCHEMA)
+    # Copies share their day, so they meet where the day's points do.  Only a sort is held there, which can spill.
+    rows = rows.repartition("device_id", F.floor(F.col("at") / (DAY_MS * 1000))).sortWithinPartitions(*_COMMAND)
+    days = rows.mapInArrow(_of_days, _SCHEMA)
     phones = days.repartition("device_id").sortWithinPartitions("device_id", "at", "lag")
     found = phones.mapInArrow(_of_phones, "device_id long, commands long, last_at long, ahead_ms double, drift_ms_per_day double")
     return found.select("device_id", "commands", F.timestamp_micros("last_at").alias("last_changed_at"), "ahead_ms", "drift_ms_per_day")
