@@ -68,6 +68,16 @@ def test_an_ordered_scan_shuffles_its_whole_input_once(spark, name, whole):
     assert buckets and sum(not re.search("Aggregate|_c_", below) for below in buckets) == whole, buckets
 
 
+def test_sessions_shuffle_their_commands_once_to_put_them_in_order(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = exchanged(spark, usage.edit_sessions(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # One for the rows, one for the times of each slice, one for what is carried over.
+    assert 0 < len([keys for keys, _ in found if re.search("_slice|_scan_bucket", keys)]) <= 3
+
+
 def test_clocks_hold_no_table_of_commands(spark):
     """Copies are dropped from sorted rows: a hash table of a task's commands would take several times the memory."""
     assert "HashAggregate" not in plan(usage.phone_clock_offsets(spark, data_dir("sf0.001")))

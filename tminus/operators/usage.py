@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import GRACE_MS, fire_at, instant
 from tminus.operators.ingest import NOT_FUTURE, SAVE
-from tminus.operators.ordered import BUCKET_SECONDS, scan
+from tminus.operators.ordered import BUCKET_SECONDS
 
 HOUR_US = 3_600_000_000
 
@@ -113,14 +113,28 @@ def edit_sessions(commands: DataFrame, gap_seconds: int = 1800, slice_seconds: i
 
     ``commands`` are validated ones, one row each, rejected ones included.  ``refused`` counts forms turned down because their
     date had passed, and ``given_up`` the widgets for which that was the session's last word.  A session may be of any
-    length: each command learns the start of its own from two ordered scans, and the rest is aggregation.
+    length: each command learns the start of its own within its slice or from the slices before, and the rest is aggregation.
     """
     rows = commands.where("changed_at is not null").select("device_id", "changed_at", "seq", "deadline_id", "reject_reason")
-    rows = scan(rows, "device_id", "changed_at", ["seq"], last_before=[("changed_at", "_before")], bucket_seconds=slice_seconds)
-    pause = F.unix_micros("changed_at") - F.unix_micros("_before")
-    begins = F.col("_before").isNull() | (pause > gap_seconds * 1_000_000)
-    rows = rows.withColumn("_start", F.when(begins, F.col("changed_at"))).drop("_before")
-    rows = scan(rows, "device_id", "changed_at", ["seq"], last_upto=[("_start", "started_at")], bucket_seconds=slice_seconds)
+    rows = rows.withColumn(_B, F.floor(F.unix_micros("changed_at") / (slice_seconds * 1_000_000)))
+    inside = Window.partitionBy("device_id", _B).orderBy("changed_at", "seq")
+
+    def begins(before: Column) -> Column:
+        """The command's time, if it comes too long after the one ``before``."""
+        return F.when(F.unix_micros("changed_at") - F.unix_micros(before) > gap_seconds * 1_000_000, F.col("changed_at"))
+
+    rows = rows.withColumn("_begin", begins(F.lag("changed_at").over(inside)))
+    # A slice's first commands may go on with a session from slices before.
+    slices = rows.groupBy("device_id", _B).agg(
+        F.min("changed_at").alias("changed_at"), F.max("changed_at").alias("_end"), F.max("_begin").alias("_begin")
+    )
+    upto = Window.partitionBy("device_id").orderBy(_B)
+    slices = slices.withColumn("_before", F.lag("_end").over(upto))
+    slices = slices.withColumn("_first", F.when(F.col("_before").isNull(), F.col("changed_at")).otherwise(begins(F.col("_before"))))
+    carried = F.coalesce("_first", F.max(F.coalesce("_begin", "_first")).over(upto.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("_begin", F.max("_begin").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = rows.join(slices.select("device_id", _B, carried.alias("_carried")), ["device_id", _B])
+    rows = rows.withColumn("started_at", F.coalesce("_begin", "_carried"))
     widgets = rows.groupBy("device_id", "started_at", "deadline_id").agg(
         F.max("changed_at").alias("ended_at"), F.count("*").alias("commands"),
         F.count_if(F.col("reject_reason") == NOT_FUTURE).alias("refused"),

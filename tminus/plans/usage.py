@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tminus.functions.instants import instant, to_datetime
+from tminus.functions.localtime import known_zone_ids
 from tminus.operators import clocks as C
 from tminus.operators import state as S
 from tminus.operators import store as ST
 from tminus.operators import timeline as TL
 from tminus.operators import usage as U
 from tminus.operators.board import COUNTING
-from tminus.plans.jobs import LOG_START, UNTIL, accepted_commands, staged_accepted, validated_commands
+from tminus.operators.ingest import ingest_submissions
+from tminus.plans.jobs import LOG_START, UNTIL, accepted_commands, staged_accepted
 from tminus.sources import tables as T
 
 
@@ -42,7 +44,9 @@ def countdown_survival(spark: SparkSession, root: str, start: str = LOG_START, u
 
 def edit_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Each phone's commands grouped into editing sessions, with dates refused and widgets given up."""
-    commands = validated_commands(spark, root).select("device_id", "changed_at", "seq", "deadline_id", "reject_reason")
+    # Labels and arrival times play no part, so they are not shuffled to drop copies either.
+    subs = T.read_submissions(spark, root).withColumns({"label": F.lit(None).cast("string"), "received_at": F.lit(None).cast("timestamp")})
+    commands = ingest_submissions(subs, known_zone_ids(spark)).select("device_id", "changed_at", "seq", "deadline_id", "reject_reason")
     commands = T.write_table(commands, f"{T.new_output_dir(spark, 'edit_sessions')}/commands")
     return U.edit_sessions(commands, gap_seconds)
 
