@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tminus.plans import jobs, usage
+from tminus.sources import tables
 
 BATCH_JOBS = [
     "ingest_summary", "current_deadlines", "countdown_board", "board_status_counts",
@@ -68,6 +69,15 @@ def test_an_ordered_scan_shuffles_its_whole_input_once(spark, name, whole):
     assert buckets and sum(not re.search("Aggregate|_c_", below) for below in buckets) == whole, buckets
 
 
+def test_runs_of_saves_carry_only_what_they_need(spark):
+    """Labels, phones and arrival times are neither written nor shuffled on the way to the runs."""
+    written, write = [], tables.write_table
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "write_table", lambda df, *rest: written.append(df.columns) or write(df, *rest))
+        jobs.deadline_slippage(spark, data_dir("sf0.001"))
+    assert written and not {"label", "device_id", "received_at"} & {c for columns in written for c in columns}
+
+
 def test_sessions_shuffle_their_commands_once_to_put_them_in_order(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

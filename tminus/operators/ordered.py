@@ -27,13 +27,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET_SECONDS = 3600  # default width of a time bucket
 
 _B = "_scan_bucket"
 
 
-def _struct(ts: str, order: Sequence[str], value: str) -> Column:
+def _struct(df: DataFrame, ts: str, order: Sequence[str], value: str) -> Column:
+    """``value`` as ``_v``, comparable by the row's place; a struct that begins with the place needs no copy of it."""
+    kind, place = df.schema[value].dataType, [ts, *order]
+    if isinstance(kind, StructType) and kind.names[: len(place)] == place:
+        return F.struct(F.col(value).alias("_v"))
     fields = [F.col(ts).alias("_t")]
     fields += [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     return F.struct(*fields, F.col(value).alias("_v"))
@@ -91,10 +96,10 @@ def scan(
     backward = list(last_upto) + list(last_before)
     extremes = []
     for value, out in backward:
-        v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
+        v = F.when(F.col(value).isNotNull(), _struct(df, ts, order, value))
         extremes.append(F.max(v).getField("_v").alias(f"_bl_{out}"))
     for value, out in first_after:
-        v = F.when(F.col(value).isNotNull(), _struct(ts, order, value))
+        v = F.when(F.col(value).isNotNull(), _struct(df, ts, order, value))
         extremes.append(F.min(v).getField("_v").alias(f"_bf_{out}"))
     summary = bucketed.groupBy(key, _B).agg(*extremes)
 

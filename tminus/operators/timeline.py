@@ -37,11 +37,11 @@ def with_successor(
     with_predecessor: bool = False,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Accepted commands with ``next`` = struct(op, changed_at, seq, target_ts) of the key's next command.
+    """Accepted commands with ``next`` = struct(changed_at, seq, op, target_ts) of the key's next command.
 
     With ``with_predecessor`` also ``prev``, the same for the previous command.
     """
-    cmds = accepted.withColumn("_me", F.struct("op", "changed_at", "seq", "target_ts"))
+    cmds = accepted.withColumn("_me", F.struct("changed_at", "seq", "op", "target_ts"))
     return scan(
         cmds,
         "deadline_id",
@@ -62,9 +62,10 @@ def save_outcomes(
 ) -> DataFrame:
     """For every accepted save: completed, replaced, deleted or still pending, and when and by what.
 
-    ``keep`` names further columns of ``successors`` to carry along.
+    ``keep`` names further columns of ``successors`` to carry along; their label is carried if they have one.
     """
     end = _when(until)
+    label = [c for c in successors.columns if c == "label"]
     fires = fire_at(F.col("target_ts"), grace_ms)
     nxt = F.col("next")
     cut = nxt.isNotNull() & (nxt.getField("changed_at") <= fires)
@@ -82,7 +83,7 @@ def save_outcomes(
         fires.alias("fire_at"),
         outcome.alias("outcome"),
         nxt.alias("_next"),
-        "label",
+        *label,
         *keep,
     )
     ended = F.col("outcome").isin(REPLACED, DELETED)
@@ -96,7 +97,7 @@ def save_outcomes(
         .when(F.col("outcome") == COMPLETED, F.col("fire_at"))
         .alias("ended_at"),
         F.when(ended, F.col("_next.seq")).alias("ended_by_seq"),
-        "label",
+        *label,
         F.col("_next.changed_at").alias("next_changed_at"),
         *keep,
     )
@@ -185,13 +186,14 @@ def deadline_slippage(
         & (F.col("changed_at") <= fire_at(prev.getField("target_ts"), grace_ms)),
         F.lit(False),
     )
-    me = F.struct("seq", "changed_at", "target_ts", "outcome", "ended_at")
     saves = outcomes.select(
         "deadline_id",
         "changed_at",
         "seq",
-        me.alias("_save"),
-        F.when(~continues, F.struct("seq", "changed_at", "target_ts")).alias("_start"),
+        "target_ts",
+        "outcome",
+        "ended_at",
+        F.when(~continues, F.struct("changed_at", "seq", "target_ts")).alias("_start"),
         (continues & (F.col("target_ts") > prev.getField("target_ts"))).alias("_later"),
     )
     runs = scan(
@@ -200,7 +202,7 @@ def deadline_slippage(
     ended = runs.groupBy("deadline_id", "_first").agg(
         F.count(F.lit(1)).alias("saves"),
         F.count_if("_later").alias("postponements"),
-        F.max_by("_save", F.struct("changed_at", "seq")).alias("_last"),
+        F.max(F.struct("changed_at", "seq", "target_ts", "outcome", "ended_at")).alias("_last"),
     )
     return ended.select(
         "deadline_id",

@@ -215,11 +215,14 @@ def status_timeline(
 
 def deadline_slippage(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
     """How often and how far each deadline was moved before it was reached, deleted or left pending."""
-    acc = staged_accepted(spark, root, "deadline_slippage")
-    cmds = TL.with_successor(acc, with_predecessor=True)
-    outcomes = TL.save_outcomes(cmds, until, keep=["changed_at", "prev"])
-    staged = T.write_table(outcomes, f"{T.new_output_dir(spark, 'deadline_slippage')}/outcomes")
-    return TL.deadline_slippage(staged)
+    # Only what tells runs apart is written and shuffled: labels, phones and arrival times are left out.
+    out = T.new_output_dir(spark, "deadline_slippage")
+    acc = accepted_commands(spark, root, dedupe=False).select("deadline_id", "changed_at", "seq", "op", "target_ts")
+    cmds = TL.with_successor(T.write_table(acc, f"{out}/accepted"), with_predecessor=True)
+    outcomes = TL.save_outcomes(cmds, until, keep=["changed_at", "prev"]).select(
+        "deadline_id", "changed_at", "seq", "target_ts", "outcome", "ended_at", F.struct("prev.op", "prev.target_ts").alias("prev")
+    )
+    return TL.deadline_slippage(T.write_table(outcomes, f"{out}/outcomes"))
 
 
 def alarm_delivery_delays(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
